@@ -4,19 +4,34 @@ Each job takes a session and the folder holding the tables (``products``,
 ``search_queries``, ``judgments``, ``search_requests``, ``search_runs``,
 ``query_log``, ``product_feed``, ``embedding_cache``, ``index_configs``) and
 returns a DataFrame. Jobs that persist tables write them below a fresh folder
-under the session's ``spark.checkpoint.dir``.
+under the session's ``spark.checkpoint.dir`` and return what they wrote.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.functions.text import clean_query, utrim
 from shelfrank.functions.vectors import hashed_embedding
+from shelfrank.operators import ann
 from shelfrank.operators import catalog as cat
+from shelfrank.operators import display, embedding, fusion, index_build, metrics, sampling
+from shelfrank.operators.requests import normalize_requests
 from shelfrank.operators.text_index import build_text_index, text_search
 from shelfrank.operators.vector_search import product_side, vector_search
-from shelfrank.sources.tables import read_products, read_table
+from shelfrank.plans import reports, study
+from shelfrank.plans import search as search_plan
+from shelfrank.session import cut_lineage, new_work_dir
+from shelfrank.sources import catalog_files as files
+from shelfrank.sources import storage
+from shelfrank.sources.tables import read_products, read_table, table_path
+from shelfrank.streaming import feed as feed_ops
+from shelfrank.streaming import latency as latency_stream
+
+HIT_COLUMNS = ["query_id", "rank", "product_id", "score"]
 
 
 # ---------------------------------------------------------------- inputs
@@ -34,13 +49,273 @@ def load_queries(spark: SparkSession, base: str) -> DataFrame:
     return cat.prepare_queries(read_table(spark, base, "search_queries"))
 
 
+def load_queries_with_class(spark: SparkSession, base: str) -> DataFrame:
+    raw = read_table(spark, base, "search_queries")
+    q = cat.prepare_queries(raw.select("query_id", "query"))
+    cls = raw.select(utrim("query_id").alias("query_id"), utrim(F.coalesce("query_class", F.lit(""))).alias("qc"))
+    return q.join(cls, "query_id").select(
+        "query_id", "query", F.when(F.col("qc") != "", F.lower("qc")).alias("f_class"),
+        F.lit(0.0).alias("f_min_rating"), F.lit(0).cast("bigint").alias("f_min_reviews"))
+
+
 def load_judgments(spark: SparkSession, base: str) -> DataFrame:
     return cat.prepare_judgments(read_table(spark, base, "judgments"))
 
 
-def query_vectors(queries: DataFrame, qid: str = "query_id", text_col: str = "query") -> DataFrame:
+def load_qrels(spark: SparkSession, base: str) -> DataFrame:
+    return cat.dedupe_qrels(load_judgments(spark, base))
+
+
+def load_runs(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "search_runs")
+
+
+def judged_queries(spark: SparkSession, base: str) -> DataFrame:
+    return cat.judged_queries(load_queries(spark, base), load_qrels(spark, base))
+
+
+def query_vectors(queries: DataFrame, qid: str = "query_id", text_col: str = "query", dims: int = 64) -> DataFrame:
     """Queries with their stand-in vectors; queries without tokens drop out."""
-    return queries.select(qid, hashed_embedding(F.col(text_col)).alias("qvec")).where(F.col("qvec").isNotNull())
+    return queries.select(qid, hashed_embedding(F.col(text_col), dims).alias("qvec")).where(F.col("qvec").isNotNull())
+
+
+# ---------------------------------------------------------------- preparation
+
+
+def prepare_catalog_job(spark: SparkSession, base: str) -> DataFrame:
+    """Typed catalog rows with search text, written as the catalog table."""
+    table = f"{new_work_dir(spark, 'catalog')}/catalog"
+    storage.commit_table(load_catalog(spark, base), table)
+    return storage.read_committed(spark, table)
+
+
+def prepare_queries_job(spark: SparkSession, base: str) -> DataFrame:
+    table = f"{new_work_dir(spark, 'queries')}/queries"
+    storage.commit_table(load_queries(spark, base), table)
+    return storage.read_committed(spark, table)
+
+
+def prepare_judgments_job(spark: SparkSession, base: str) -> DataFrame:
+    table = f"{new_work_dir(spark, 'judgments')}/judgments"
+    storage.commit_table(load_judgments(spark, base), table)
+    return storage.read_committed(spark, table)
+
+
+def dataset_summary_job(spark: SparkSession, base: str) -> DataFrame:
+    return cat.dataset_summary(load_catalog(spark, base), load_queries(spark, base), load_judgments(spark, base))
+
+
+def dedupe_qrels_job(spark: SparkSession, base: str) -> DataFrame:
+    return load_qrels(spark, base).select("query_id", "product_id", "grade", "id")
+
+
+def validate_products_job(spark: SparkSession, base: str) -> DataFrame:
+    """Catalog rows needing attention, written next to the catalog table."""
+    root = new_work_dir(spark, "catalog-checks")
+    raw = read_products(spark, base)
+    storage.commit_table(cat.prepare_catalog(raw), f"{root}/catalog")
+    storage.commit_table(cat.validate_products(raw), f"{root}/catalog_report")
+    return storage.read_committed(spark, f"{root}/catalog_report")
+
+
+def validate_judgments_job(spark: SparkSession, base: str) -> DataFrame:
+    """Quarantined judgment rows with one reason each; kept rows written too."""
+    root = new_work_dir(spark, "judgment-checks")
+    rejected, kept = cat.validate_judgments(read_table(spark, base, "judgments"), load_queries(spark, base),
+                                            load_catalog(spark, base))
+    storage.commit_table(rejected, f"{root}/quarantine")
+    storage.commit_table(kept, f"{root}/judgments")
+    return storage.read_committed(spark, f"{root}/quarantine")
+
+
+# ---------------------------------------------------------------- sampling
+
+
+def select_judged_queries_job(spark: SparkSession, base: str) -> DataFrame:
+    return sampling.select_judged_queries(load_queries(spark, base), load_judgments(spark, base), 24)
+
+
+def build_judged_sample(spark: SparkSession, base: str, root: str, n_queries: int = 24, budget: int = 600,
+                        force: bool = False) -> DataFrame:
+    """The judged sample under ``root``: three tables, skipped when complete."""
+    tables = [f"{root}/{t}" for t in ("products", "queries", "judgments")]
+    if force or not all(storage.is_committed(spark, t) for t in tables):
+        catalog = load_catalog(spark, base)
+        judgments = load_judgments(spark, base)
+        selected = cut_lineage(sampling.select_judged_queries(load_queries(spark, base), judgments, n_queries))
+        ids = catalog.select("product_id").distinct()
+        taken = cut_lineage(sampling.round_robin_products(selected, judgments, ids, budget))
+        chosen = taken.unionByName(sampling.fill_products(taken, ids, budget))
+        products = cat.latest_per_product(load_catalog(spark, base, keep_position=True)).join(
+            chosen.select("product_id"), "product_id", "left_semi")
+        kept_j = judgments.join(selected.select("query_id"), "query_id", "left_semi").join(
+            chosen.select("product_id"), "product_id", "left_semi")
+        storage.commit_table(products, tables[0])
+        storage.commit_table(selected, tables[1])
+        storage.commit_table(kept_j, tables[2])
+    products, selected, kept_j = (storage.read_committed(spark, t) for t in tables)
+    return sampling.sample_tables(selected, products, kept_j)
+
+
+def build_judged_sample_job(spark: SparkSession, base: str) -> DataFrame:
+    return build_judged_sample(spark, base, new_work_dir(spark, "sample"))
+
+
+def sample_products_by_rank_job(spark: SparkSession, base: str) -> DataFrame:
+    judgments = load_judgments(spark, base)
+    selected = sampling.select_judged_queries(load_queries(spark, base), judgments, 24)
+    ids = load_catalog(spark, base).select("product_id").distinct()
+    return sampling.products_by_rank(selected, judgments, ids, 600)
+
+
+def build_full_dataset_job(spark: SparkSession, base: str) -> DataFrame:
+    """Every product and judged query; judgments restricted to both."""
+    root = new_work_dir(spark, "full")
+    catalog = load_catalog(spark, base)
+    queries = load_queries(spark, base)
+    kept = load_judgments(spark, base).join(catalog.select("product_id").distinct(), "product_id", "left_semi") \
+        .join(queries.select("query_id"), "query_id", "left_semi")
+    storage.commit_table(catalog, f"{root}/products")
+    storage.commit_table(kept, f"{root}/judgments")
+    kept = storage.read_committed(spark, f"{root}/judgments")
+    storage.commit_table(queries.join(kept.select("query_id").distinct(), "query_id", "left_semi"), f"{root}/queries")
+    return kept.select("id", "query_id", "product_id", "grade")
+
+
+# ---------------------------------------------------------------- files
+
+
+def export_corpus_jsonl_job(spark: SparkSession, base: str) -> DataFrame:
+    path = f"{new_work_dir(spark, 'corpus')}/corpus.jsonl"
+    files.write_corpus_jsonl(load_catalog(spark, base), path)
+    return files.read_corpus_jsonl(spark, path)
+
+
+def export_trec_qrels_job(spark: SparkSession, base: str) -> DataFrame:
+    path = f"{new_work_dir(spark, 'qrels')}/qrels.txt"
+    files.write_trec_qrels(load_judgments(spark, base), path)
+    return files.read_trec_qrels(spark, path, strict=True)
+
+
+def write_queries_tsv_job(spark: SparkSession, base: str) -> DataFrame:
+    path = f"{new_work_dir(spark, 'queries-tsv')}/queries.tsv"
+    files.write_queries_tsv(load_queries(spark, base), path)
+    return files.read_queries_lines(spark, path)
+
+
+def export_judged_set_job(spark: SparkSession, base: str) -> DataFrame:
+    path = f"{new_work_dir(spark, 'judged')}/judged.jsonl"
+    judged = files.judged_set(load_queries(spark, base), load_qrels(spark, base))
+    files.write_judged_set(judged, path)
+    return spark.read.schema("query_id string, query string, grades map<string,int>").json(path)
+
+
+# ---------------------------------------------------------------- embedding and indexes
+
+
+def embed_catalog_job(spark: SparkSession, base: str) -> DataFrame:
+    """Stand-in vectors per product, written keyed by product_id."""
+    root = new_work_dir(spark, "vectors")
+    vectors = load_index(spark, base).select("product_id", "embedding")
+    storage.commit_table(vectors, f"{root}/vectors")
+    out = storage.read_committed(spark, f"{root}/vectors")
+    skipped = out.where(F.col("embedding").isNull()).count()
+    storage.write_text(spark, f"{root}/skipped.txt", str(skipped))
+    return out
+
+
+def _cache_table(spark: SparkSession, base: str, root: str) -> str:
+    """A cache table seeded from the given cache rows, appendable under ``root``."""
+    table = f"{root}/embedding_cache"
+    if not storage.is_committed(spark, table):
+        storage.commit_table(read_table(spark, base, "embedding_cache"), table)
+    return table
+
+
+def embed_with_cache(spark: SparkSession, base: str, root: str, model: str = embedding.DEFAULT_MODEL) -> DataFrame:
+    """Distinct catalog texts embedded through the cache; new pairs appended."""
+    table = _cache_table(spark, base, root)
+    texts = load_index(spark, base).select(F.col("search_text").alias("text"))
+    done = f"{root}/embedded"
+    if not storage.is_committed(spark, done):
+        emb = embedding.embed_texts_cached(texts, storage.read_committed(spark, table), embedding.encoder_for(model))
+        storage.commit_table(emb, done)
+        storage.append_table(embedding.new_cache_rows(storage.read_committed(spark, done)), table)
+    return storage.read_committed(spark, done).select("content_hash", "model", "source", "embedding")
+
+
+def embed_with_cache_job(spark: SparkSession, base: str) -> DataFrame:
+    return embed_with_cache(spark, base, new_work_dir(spark, "embed-cache"))
+
+
+def embed_queries_cached_job(spark: SparkSession, base: str) -> DataFrame:
+    root = new_work_dir(spark, "embed-queries")
+    table = _cache_table(spark, base, root)
+    queries = load_queries(spark, base)
+    emb = cut_lineage(embedding.embed_texts_cached(queries.select(F.col("query").alias("text")),
+                                                   storage.read_committed(spark, table),
+                                                   embedding.encoder_for(embedding.DEFAULT_MODEL)))
+    storage.append_table(embedding.new_cache_rows(emb), table)
+    q = queries.select("query_id", F.sha2("query", 256).alias("content_hash"))
+    return q.join(emb.select("content_hash", "source", "embedding"), "content_hash").select(
+        "query_id", "content_hash", "source", "embedding")
+
+
+def compact_embedding_cache_job(spark: SparkSession, base: str) -> DataFrame:
+    """The cache collapsed to its newest vector per pair, committed as a new version."""
+    root = new_work_dir(spark, "cache-compact")
+    table = _cache_table(spark, base, root)
+    compacted = embedding.compact_cache(storage.read_committed(spark, table))
+    storage.commit_table(compacted, table)
+    return storage.read_committed(spark, table).select("content_hash", "model", "embedding", "created_at", "zero")
+
+
+def quantize_vectors_job(spark: SparkSession, base: str) -> DataFrame:
+    root = new_work_dir(spark, "codes")
+    vecs = embedding.compact_cache(read_table(spark, base, "embedding_cache")).where(F.col("zero") == 0)
+    vecs = cut_lineage(vecs.select("content_hash", "model", "embedding"))
+    cents = embedding.centres(vecs)
+    storage.commit_table(cents, f"{root}/centres")
+    codes = embedding.quantize(vecs, storage.read_committed(spark, f"{root}/centres"))
+    storage.commit_table(codes.select("content_hash", "model", "lo", "hi", "codes"), f"{root}/codes")
+    return storage.read_committed(spark, f"{root}/codes")
+
+
+def vector_audit_job(spark: SparkSession, base: str) -> DataFrame:
+    return embedding.vector_audit(read_table(spark, base, "embedding_cache"), read_table(spark, base, "index_configs"))
+
+
+def build_text_index_job(spark: SparkSession, base: str) -> DataFrame:
+    root = new_work_dir(spark, "text-index")
+    ti = build_text_index(load_index(spark, base))
+    storage.commit_table(ti.public_postings(), f"{root}/postings")
+    stats = spark.createDataFrame([(ti.n_docs, ti.avgdl)], "n_docs bigint, avgdl double")
+    storage.commit_table(stats, f"{root}/corpus_stats")
+    return storage.read_committed(spark, f"{root}/postings")
+
+
+def ensure_index_job(spark: SparkSession, base: str) -> DataFrame:
+    root = new_work_dir(spark, "index")
+    return index_build.ensure_index(read_products(spark, base), root).select(*cat.INDEX_COLUMNS)
+
+
+def build_index_matrix_job(spark: SparkSession, base: str) -> DataFrame:
+    root = new_work_dir(spark, "index-matrix")
+    configs = index_build.read_configs(read_table(spark, base, "index_configs"))
+    return index_build.build_index_matrix(read_products(spark, base), configs, root)
+
+
+def index_stats_job(spark: SparkSession, base: str) -> DataFrame:
+    return index_build.index_stats(load_index(spark, base), read_table(spark, base, "index_configs"))
+
+
+def index_memory_report_job(spark: SparkSession, base: str) -> DataFrame:
+    return index_build.memory_report(load_index(spark, base), read_table(spark, base, "index_configs"))
+
+
+def build_ann_index_job(spark: SparkSession, base: str) -> DataFrame:
+    idx = ann.build_ann_index(product_side(load_index(spark, base)))
+    return idx.cells.select("product_id", "cell")
 
 
 # ---------------------------------------------------------------- retrieval
@@ -52,7 +327,310 @@ def text_search_job(spark: SparkSession, base: str) -> DataFrame:
     return text_search(index, load_queries(spark, base), k=10)
 
 
+def text_search_product_name_job(spark: SparkSession, base: str) -> DataFrame:
+    index = build_text_index(load_index(spark, base), text_col="product_name")
+    return text_search(index, load_queries(spark, base), k=10)
+
+
+def text_search_filtered_job(spark: SparkSession, base: str) -> DataFrame:
+    index = build_text_index(load_index(spark, base))
+    return text_search(index, load_queries_with_class(spark, base), k=10, per_query_filter=True)
+
+
 def vector_search_job(spark: SparkSession, base: str) -> DataFrame:
     """Exact cosine top 10 per prepared query over the stand-in vectors."""
     products = product_side(load_index(spark, base))
     return vector_search(query_vectors(load_queries(spark, base)), products, k=10)
+
+
+def filtered_vector_search_job(spark: SparkSession, base: str) -> DataFrame:
+    products = product_side(load_index(spark, base), with_filters=True).where(study.quality())
+    return vector_search(query_vectors(load_queries(spark, base)), products.select("product_id", "pvec"), k=10)
+
+
+def ann_search_job(spark: SparkSession, base: str) -> DataFrame:
+    idx = ann.build_ann_index(product_side(load_index(spark, base)))
+    return ann.ann_search(query_vectors(load_queries(spark, base)), idx, k=10)
+
+
+def ann_recall_sweep_job(spark: SparkSession, base: str) -> DataFrame:
+    """Recall at 10 of approximate search against exact search, per probe count."""
+    products = cut_lineage(product_side(load_index(spark, base)))
+    qv = cut_lineage(query_vectors(load_queries(spark, base)))
+    exact = cut_lineage(vector_search(qv, products, k=10))
+    idx = ann.build_ann_index(products)
+    idx = ann.AnnIndex(cells=cut_lineage(idx.cells), centroids=idx.centroids)
+    probes = sorted({1, 2, max(1, idx.n_cells // 8), ann.default_probes(idx.n_cells), max(1, idx.n_cells // 2),
+                     idx.n_cells})
+    rows = []
+    for p in probes:
+        approx = ann.ann_search(qv, idx, k=10, n_probe=p)
+        rec = ann.recall_against(exact, approx).agg(F.avg("recall").alias("recall"),
+                                                    F.count(F.lit(1)).alias("queries")).first()
+        rows.append((p, idx.n_cells, float(rec["recall"] or 0.0), int(rec["queries"])))
+    return spark.createDataFrame(rows, "n_probe int, n_cells int, mean_recall double, queries bigint")
+
+
+def compressed_search_job(spark: SparkSession, base: str) -> DataFrame:
+    idx = ann.build_compressed_index(product_side(load_index(spark, base)))
+    return ann.compressed_search(query_vectors(load_queries(spark, base)), idx, k=10)
+
+
+def _legs(spark: SparkSession, base: str, window: int, filtered: bool = False):
+    index = load_index(spark, base)
+    ti = build_text_index(index)
+    queries = load_queries(spark, base)
+    prods = product_side(index, with_filters=True)
+    pfilter = None
+    if filtered:
+        pfilter = study.quality()
+        prods = prods.where(study.quality())
+    t = text_search(ti, queries, k=window, product_filter=pfilter)
+    v = vector_search(query_vectors(queries), prods.select("product_id", "pvec"), k=window)
+    return t, v
+
+
+def hybrid_rrf_job(spark: SparkSession, base: str) -> DataFrame:
+    t, v = _legs(spark, base, fusion.RRF_WINDOW)
+    return fusion.hybrid_rrf(t, v, k=10)
+
+
+def hybrid_filtered_job(spark: SparkSession, base: str) -> DataFrame:
+    t, v = _legs(spark, base, fusion.RRF_WINDOW, filtered=True)
+    return fusion.hybrid_rrf(t, v, k=10)
+
+
+def hybrid_linear_job(spark: SparkSession, base: str) -> DataFrame:
+    t, v = _legs(spark, base, fusion.RRF_WINDOW)
+    return fusion.hybrid_linear(t, v, k=10, alpha=fusion.DEFAULT_ALPHA)
+
+
+def hybrid_linear_raw_text_job(spark: SparkSession, base: str) -> DataFrame:
+    t, v = _legs(spark, base, fusion.RRF_WINDOW)
+    return fusion.hybrid_linear(t, v, k=10, alpha=fusion.DEFAULT_ALPHA, scale_text=False)
+
+
+def rerank_job(spark: SparkSession, base: str) -> DataFrame:
+    """Top 50 fused hits per query rescored pairwise; best 10 kept."""
+    from shelfrank.operators.rerank import lexical_pair_scorer, rerank
+
+    index = load_index(spark, base)
+    queries = load_queries(spark, base)
+    t, v = _legs(spark, base, 50)
+    fused = fusion.hybrid_rrf(t, v, k=50, window=50)
+    return rerank(fused, queries, index, lexical_pair_scorer, keep=10)
+
+
+# ---------------------------------------------------------------- requests and display
+
+
+def normalize_requests_job(spark: SparkSession, base: str) -> DataFrame:
+    return normalize_requests(read_table(spark, base, "search_requests"))
+
+
+def clean_query_job(spark: SparkSession, base: str) -> DataFrame:
+    req = read_table(spark, base, "search_requests")
+    return req.select("request_id", clean_query(F.coalesce("query", F.lit(""))).alias("cleaned"))
+
+
+def catalog_filter_counts_job(spark: SparkSession, base: str) -> DataFrame:
+    return search_plan.catalog_filter_counts(read_table(spark, base, "search_requests"), load_index(spark, base))
+
+
+def search_job(spark: SparkSession, base: str) -> DataFrame:
+    index = cut_lineage(load_index(spark, base))
+    ti = build_text_index(index)
+    return search_plan.search(read_table(spark, base, "search_requests"), index, ti)
+
+
+def search_results_page_job(spark: SparkSession, base: str) -> DataFrame:
+    index = cut_lineage(load_index(spark, base))
+    ti = build_text_index(index)
+    hits = search_plan.search(read_table(spark, base, "search_requests"), index, ti)
+    hyd = display.hydrate_hits(hits.where(F.col("error").isNull()), index)
+    keep = ["request_id", "rank", "product_id", "score", "label", "error"]
+    shown = display.format_hits(hyd, keep)
+    errs = hits.where(F.col("error").isNotNull()).select(
+        *keep, *[F.lit(None).cast("string").alias(c) for c in ("name", "class", "description", "features", "rating")])
+    cols = ["request_id", "rank", "product_id", "score", "label", "name", "class", "description", "features",
+            "rating", "error"]
+    return shown.select(*cols).unionByName(errs.select(*cols))
+
+
+def hydrate_hits_job(spark: SparkSession, base: str) -> DataFrame:
+    hits = load_runs(spark, base).distinct()
+    out = display.hydrate_hits(hits, load_index(spark, base))
+    return out.select("run_id", "query_id", "rank", "product_id", "score", *display.DISPLAY_FIELDS)
+
+
+def format_hits_job(spark: SparkSession, base: str) -> DataFrame:
+    hits = load_runs(spark, base).distinct()
+    hyd = display.hydrate_hits(hits, load_index(spark, base))
+    return display.format_hits(hyd, ["run_id", "query_id", "rank", "product_id"])
+
+
+def fetch_products_job(spark: SparkSession, base: str) -> DataFrame:
+    out = display.fetch_products(load_index(spark, base), load_runs(spark, base))
+    return out.select("product_id", "product_name", "product_class", "product_description", "product_features",
+                      "average_rating", "rating_count", "review_count")
+
+
+def facets_job(spark: SparkSession, base: str) -> DataFrame:
+    return reports.facets(load_index(spark, base))
+
+
+# ---------------------------------------------------------------- evaluation
+
+
+def ndcg_at_k_job(spark: SparkSession, base: str) -> DataFrame:
+    return metrics.ranking_metrics(load_runs(spark, base), load_qrels(spark, base)).select("run_id", "query_id", "ndcg")
+
+
+def recall_at_k_job(spark: SparkSession, base: str) -> DataFrame:
+    return metrics.ranking_metrics(load_runs(spark, base), load_qrels(spark, base)).select("run_id", "query_id", "recall")
+
+
+def precision_at_k_job(spark: SparkSession, base: str) -> DataFrame:
+    return metrics.ranking_metrics(load_runs(spark, base), load_qrels(spark, base)).select(
+        "run_id", "query_id", "precision")
+
+
+def per_query_metrics_job(spark: SparkSession, base: str) -> DataFrame:
+    return metrics.per_query_metrics(load_runs(spark, base), load_qrels(spark, base), load_queries(spark, base))
+
+
+def evaluate_runs_job(spark: SparkSession, base: str) -> DataFrame:
+    """Mean metrics per run; the per-query table is written next to the means."""
+    root = new_work_dir(spark, "evaluation")
+    pq = metrics.per_query_metrics(load_runs(spark, base), load_qrels(spark, base), load_queries(spark, base))
+    storage.commit_table(pq, f"{root}/per_query")
+    means = metrics.mean_metrics(storage.read_committed(spark, f"{root}/per_query"))
+    storage.commit_table(means, f"{root}/means")
+    return storage.read_committed(spark, f"{root}/means").select(
+        "run_id", F.col("queries").cast("bigint"), "mean_ndcg", "mean_recall", "mean_precision")
+
+
+def compare_runs_job(spark: SparkSession, base: str) -> DataFrame:
+    root = new_work_dir(spark, "compare")
+    pq = metrics.per_query_metrics(load_runs(spark, base), load_qrels(spark, base), load_queries(spark, base),
+                                   ids=["bm25", "hybrid_rrf"])
+    summary, diffs = metrics.compare_runs(pq, "bm25", "hybrid_rrf", 0.02)
+    storage.commit_table(diffs, f"{root}/per_query_differences")
+    return summary
+
+
+def _study_legs(spark: SparkSession, base: str) -> tuple[study.Legs, DataFrame, DataFrame]:
+    index = cut_lineage(load_index(spark, base))
+    ti = build_text_index(index)
+    qrels = cut_lineage(load_qrels(spark, base))
+    judged = cut_lineage(cat.judged_queries(load_queries(spark, base), qrels))
+    t, tf = study.text_legs(ti, judged)
+    prods = product_side(index, with_filters=True)
+    v, vf = study.vector_legs(cut_lineage(query_vectors(judged)), prods)
+    return study.Legs(t, tf, v, vf), qrels, judged
+
+
+def study_methods(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    legs, qrels, judged = _study_legs(spark, base)
+    table = study.evaluate_methods(study.method_runs(legs), qrels, judged)
+    if out:
+        files.write_study(table, out)
+        return spark.read.schema("search_method string, ndcg double, recall double, precision double") \
+            .option("header", "true").csv(out)
+    return table
+
+
+def study_methods_job(spark: SparkSession, base: str) -> DataFrame:
+    return study_methods(spark, base, f"{new_work_dir(spark, 'study')}/study.csv")
+
+
+def alpha_sweep_job(spark: SparkSession, base: str) -> DataFrame:
+    legs, qrels, judged = _study_legs(spark, base)
+    return study.alpha_sweep(legs.text, legs.vector, qrels, judged)
+
+
+def leaderboard_job(spark: SparkSession, base: str) -> DataFrame:
+    return study.leaderboard(study_methods(spark, base))
+
+
+def run_study(spark: SparkSession, base: str) -> DataFrame:
+    """Every configured index by every method, with time per query and memory.
+
+    Text legs are shared by all indexes; each index adds its own vector legs
+    (exact, cell-probed or compressed search by its algorithm) over vectors
+    of its model's width. Times are wall-clock seconds of materialising each
+    leg and each method, divided by the judged queries.
+    """
+    configs_df = read_table(spark, base, "index_configs")
+    configs = index_build.read_configs(configs_df)
+    index = cut_lineage(load_index(spark, base))
+    ti = build_text_index(index)
+    qrels = cut_lineage(load_qrels(spark, base))
+    judged = cut_lineage(cat.judged_queries(load_queries(spark, base), qrels))
+    n_q = max(1, judged.count())
+    start = time.perf_counter()
+    t, tf = study.text_legs(ti, judged)
+    text_secs = time.perf_counter() - start
+    memory = {r["index_name"]: r["total_memory_mb"] for r in
+              index_build.memory_report(index, configs_df).select("index_name", "total_memory_mb").collect()}
+    rows = []
+    for c in configs:
+        prods = index.select("product_id", "search_text", "average_rating", "review_count").withColumn(
+            "pvec", hashed_embedding(F.col("search_text"), c.dims)).where(F.col("pvec").isNotNull())
+        prods = cut_lineage(prods.select("product_id", "pvec", "average_rating", "review_count"))
+        qv = cut_lineage(query_vectors(judged, dims=c.dims))
+        start = time.perf_counter()
+        v, vf = study.vector_legs(qv, prods, algorithm=c.algorithm)
+        vec_secs = time.perf_counter() - start
+        runs = cut_lineage(study.method_runs(study.Legs(t, tf, v, vf)))
+        scores = study.evaluate_methods(runs, qrels, judged).collect()
+        for s in scores:
+            rows.append((c.index_name, c.model, c.algorithm, s["search_method"], float(s["ndcg"]),
+                         float(s["recall"]), float(s["precision"]), 1000.0 * (text_secs + vec_secs) / n_q,
+                         float(memory.get(c.index_name, 0.0))))
+    return spark.createDataFrame(rows, "index_name string, model string, algorithm string, search_method string, "
+                                       "ndcg double, recall double, precision double, avg_query_time double, "
+                                       "total_memory_mb double")
+
+
+def run_study_job(spark: SparkSession, base: str) -> DataFrame:
+    return run_study(spark, base)
+
+
+def study_latency_job(spark: SparkSession, base: str) -> DataFrame:
+    """Milliseconds per judged query of each method on each configured index."""
+    return run_study(spark, base).select("index_name", "search_method", "avg_query_time")
+
+
+# ---------------------------------------------------------------- logs and feed
+
+
+def latency_report_job(spark: SparkSession, base: str) -> DataFrame:
+    return reports.latency_report(read_table(spark, base, "query_log"))
+
+
+def stream_latency_report_job(spark: SparkSession, base: str) -> DataFrame:
+    root = new_work_dir(spark, "latency-stream")
+    return latency_stream.stream_latency_report(spark, table_path(base, "query_log"), f"{root}/report",
+                                                f"{root}/checkpoint")
+
+
+def late_feed_events_job(spark: SparkSession, base: str) -> DataFrame:
+    return feed_ops.late_events(read_table(spark, base, "product_feed"))
+
+
+def merge_catalog_updates_job(spark: SparkSession, base: str) -> DataFrame:
+    """The built index with the change feed merged in, committed as its new version."""
+    root = new_work_dir(spark, "merge")
+    table = f"{root}/index"
+    index = index_build.ensure_index(read_products(spark, base), f"{root}/base")
+    feed_rows = read_table(spark, base, "product_feed")
+    last = storage.latest_commit(spark, table)
+    if last is None:
+        storage.commit_table(feed_ops.merge_updates(index, feed_rows), table, info={"feed": table_path(base, "product_feed")})
+    return storage.read_committed(spark, table).select(*feed_ops.MERGED_COLUMNS)
+
+
+def stream_index_job(spark: SparkSession, base: str) -> DataFrame:
+    root = new_work_dir(spark, "stream-index")
+    return feed_ops.stream_index(spark, table_path(base, "product_feed"), f"{root}/index", f"{root}/checkpoint")

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfrank.session import ship_package
+
 DISPLAY_FIELDS = ["product_name", "product_class", "product_description", "product_features", "average_rating"]
 DESCRIPTION_LIMIT = 220
 FEATURES_LIMIT = 120
@@ -77,6 +79,7 @@ def _format_fields(desc: pd.Series, feats: pd.Series, rating: pd.Series) -> pd.D
 
 def format_hits(hydrated: DataFrame, keep: list[str]) -> DataFrame:
     """Display columns name, class, description, features, rating."""
+    ship_package(hydrated.sparkSession)
     f = _format_fields(F.col("product_description"), F.col("product_features"), F.col("average_rating"))
     return hydrated.select(
         *keep,

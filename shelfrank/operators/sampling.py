@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.operators.ranking import global_positions
+from shelfrank.session import ship_package
 
 
 def judged_query_counts(queries: DataFrame, judgments: DataFrame) -> DataFrame:
@@ -90,6 +91,7 @@ def _greedy(pdf: pd.DataFrame, budget: int) -> pd.DataFrame:
 
 def round_robin_products(selected: DataFrame, judgments: DataFrame, catalog_ids: DataFrame, budget: int) -> DataFrame:
     """(product_id, take): products taken turn by turn, in taking order."""
+    ship_package(selected.sparkSession)
     cands = _query_lists(selected, judgments, catalog_ids, budget).withColumn("g", F.lit(0))
     return cands.groupBy("g").applyInPandas(
         lambda pdf: _greedy(pdf, budget), "product_id string, take int")

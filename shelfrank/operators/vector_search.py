@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.vectors import is_zero_vector
 from shelfrank.operators.ranking import top_k, top_k_per_row
-from shelfrank.session import default_parallelism
+from shelfrank.session import default_parallelism, ship_package
 
 # Upper bounds on one grid cell: products and queries held in a task.
 MAX_CELL_PRODUCTS = 50_000
@@ -162,6 +162,7 @@ def knn_candidates(
     carry their cell and queries a ``probe_col`` array of cells to visit.
     """
     spark = queries.sparkSession
+    ship_package(spark)
     n_q = queries.count()
     n_p = products.count()
     if n_q == 0 or n_p == 0:
