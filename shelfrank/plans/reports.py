@@ -6,7 +6,10 @@ aggregate finds, per group, approximate percentiles bracketing each target
 rank (``percentile_approx`` guarantees a rank error of at most n / accuracy);
 a second counts the values below each bracket; only the values inside the
 bracket, about 2 n / accuracy of them, are then sorted to read the exact
-order statistics, interpolated linearly between closest ranks.
+order statistics, interpolated linearly between closest ranks. The bracket
+is wide enough only when a group holds at least ``accuracy`` values, so
+smaller groups (bounded by ``SMALL_GROUP`` values) take Spark's exact
+``percentile`` directly.
 """
 
 from __future__ import annotations
@@ -19,6 +22,8 @@ from shelfrank.session import broadcast_if_small
 PERCENTILES = (0.5, 0.95, 0.99)
 # Sketch accuracy: a bracket holds about 2 * n / ACCURACY values.
 ACCURACY = 10_000
+# Groups up to this many values are sorted whole in one task.
+SMALL_GROUP = 100_000
 FACET_LIMIT = 25
 
 
@@ -34,8 +39,21 @@ def facets(index: DataFrame, limit: int = FACET_LIMIT) -> DataFrame:
 
 
 def exact_percentiles(values: DataFrame, keys: list[str], value: str, ps=PERCENTILES,
-                      accuracy: int = ACCURACY) -> DataFrame:
+                      accuracy: int = ACCURACY, small_group: int = SMALL_GROUP) -> DataFrame:
     """Per group: ``p<100p>`` columns with exact linear-interpolated percentiles."""
+    small_group = max(int(small_group), int(accuracy))
+    sizes = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    small_keys = broadcast_if_small(sizes.where(F.col("n") <= small_group).select(*keys))
+    large_keys = broadcast_if_small(sizes.where(F.col("n") > small_group).select(*keys))
+    small = values.join(small_keys, keys, "left_semi").groupBy(*keys).agg(
+        F.percentile(value, [float(p) for p in ps]).alias("pv"))
+    small = small.select(*keys, *[F.col("pv")[i].alias(f"p{int(round(p * 100))}") for i, p in enumerate(ps)])
+    large = _bracketed_percentiles(values.join(large_keys, keys, "left_semi"), keys, value, ps, accuracy)
+    return small.unionByName(large)
+
+
+def _bracketed_percentiles(values: DataFrame, keys: list[str], value: str, ps, accuracy: int) -> DataFrame:
+    """Exact percentiles of groups holding at least ``accuracy`` values."""
     eps = 2.0 / accuracy
     lo_q = [max(0.0, p - eps) for p in ps]
     hi_q = [min(1.0, p + eps) for p in ps]
