@@ -314,7 +314,7 @@ def index_memory_report_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def build_ann_index_job(spark: SparkSession, base: str) -> DataFrame:
-    idx = ann.build_ann_index(product_side(load_index(spark, base)))
+    idx = ann.build_ann_index(cut_lineage(product_side(load_index(spark, base))))
     return idx.cells.select("product_id", "cell")
 
 
@@ -339,17 +339,18 @@ def text_search_filtered_job(spark: SparkSession, base: str) -> DataFrame:
 
 def vector_search_job(spark: SparkSession, base: str) -> DataFrame:
     """Exact cosine top 10 per prepared query over the stand-in vectors."""
-    products = product_side(load_index(spark, base))
+    products = cut_lineage(product_side(load_index(spark, base)))
     return vector_search(query_vectors(load_queries(spark, base)), products, k=10)
 
 
 def filtered_vector_search_job(spark: SparkSession, base: str) -> DataFrame:
     products = product_side(load_index(spark, base), with_filters=True).where(study.quality())
-    return vector_search(query_vectors(load_queries(spark, base)), products.select("product_id", "pvec"), k=10)
+    products = cut_lineage(products.select("product_id", "pvec"))
+    return vector_search(query_vectors(load_queries(spark, base)), products, k=10)
 
 
 def ann_search_job(spark: SparkSession, base: str) -> DataFrame:
-    idx = ann.build_ann_index(product_side(load_index(spark, base)))
+    idx = ann.build_ann_index(cut_lineage(product_side(load_index(spark, base))))
     return ann.ann_search(query_vectors(load_queries(spark, base)), idx, k=10)
 
 
@@ -372,12 +373,12 @@ def ann_recall_sweep_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def compressed_search_job(spark: SparkSession, base: str) -> DataFrame:
-    idx = ann.build_compressed_index(product_side(load_index(spark, base)))
+    idx = ann.build_compressed_index(cut_lineage(product_side(load_index(spark, base))))
     return ann.compressed_search(query_vectors(load_queries(spark, base)), idx, k=10)
 
 
 def _legs(spark: SparkSession, base: str, window: int, filtered: bool = False):
-    index = load_index(spark, base)
+    index = cut_lineage(load_index(spark, base))
     ti = build_text_index(index)
     queries = load_queries(spark, base)
     prods = product_side(index, with_filters=True)
