@@ -86,7 +86,8 @@ def _greedy(pdf: pd.DataFrame, budget: int) -> pd.DataFrame:
                 break
         if not progressed:
             break
-    return pd.DataFrame({"product_id": order, "take": list(range(1, len(order) + 1))})
+    return pd.DataFrame({"product_id": pd.Series(order, dtype=object),
+                         "take": pd.Series(range(1, len(order) + 1), dtype="int32")})
 
 
 def round_robin_products(selected: DataFrame, judgments: DataFrame, catalog_ids: DataFrame, budget: int) -> DataFrame:

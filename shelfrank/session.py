@@ -18,8 +18,10 @@ DEFAULT_CONF = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-# A side is broadcast only when its counted rows stay under this bound.
+# A side is broadcast only when its counted rows and their serialised size
+# stay under these bounds.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
 def build_session(master: str | None = None, app: str = "shelfrank", conf: dict | None = None) -> SparkSession:
@@ -75,14 +77,20 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after counting it under ``max_rows``.
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                       max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Broadcast ``df`` only after measuring it under both bounds.
 
-    Beyond the bound the plain DataFrame is returned and the planner picks a
-    shuffle join, with adaptive skew splitting for hot keys.
+    One bounded pass counts at most ``max_rows + 1`` rows and sums their size
+    as JSON text, a fair stand-in for their size in memory. Beyond either
+    bound the plain DataFrame is returned and the planner picks a shuffle
+    join, with adaptive skew splitting for hot keys.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    probe = df.limit(max_rows + 1)
+    size = F.octet_length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])))
+    row = probe.agg(F.count(F.lit(1)).alias("n"), F.sum(size).alias("b")).first()
+    n, b = int(row["n"] or 0), int(row["b"] or 0)
+    return F.broadcast(df) if n <= max_rows and b <= max_bytes else df
 
 
 def default_parallelism(spark: SparkSession) -> int:

@@ -80,3 +80,7 @@ def test_rank_variant_takes_best_positions(spark):
     ids = spark.createDataFrame([("a",), ("b",), ("c",), ("d",)], "product_id string")
     out = sampling.products_by_rank(selected, j, ids, 2).orderBy("position").collect()
     assert [r["product_id"] for r in out] == ["a", "b"]
+
+
+def test_nothing_to_take_gives_only_fill(spark):
+    assert spark_sample(spark, ["q1"], [("q1", "ghost", 0)], {"1", "2"}, 1) == ["1"]
