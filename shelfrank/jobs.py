@@ -496,6 +496,11 @@ def precision_at_k_job(spark: SparkSession, base: str) -> DataFrame:
         "run_id", "query_id", "precision")
 
 
+def judged_at_k_job(spark: SparkSession, base: str) -> DataFrame:
+    """Share of each submitted ranking's top 10 that carries a judgment."""
+    return metrics.judged_at_k(load_runs(spark, base), load_qrels(spark, base))
+
+
 def per_query_metrics_job(spark: SparkSession, base: str) -> DataFrame:
     return metrics.per_query_metrics(load_runs(spark, base), load_qrels(spark, base), load_queries(spark, base))
 
@@ -610,6 +615,11 @@ def latency_report_job(spark: SparkSession, base: str) -> DataFrame:
     return reports.latency_report(read_table(spark, base, "query_log"))
 
 
+def zero_hit_queries_job(spark: SparkSession, base: str) -> DataFrame:
+    """Served queries that returned no hits, by how often."""
+    return reports.zero_hit_queries(read_table(spark, base, "query_log"))
+
+
 def stream_latency_report_job(spark: SparkSession, base: str) -> DataFrame:
     root = new_work_dir(spark, "latency-stream")
     return latency_stream.stream_latency_report(spark, table_path(base, "query_log"), f"{root}/report",

@@ -97,6 +97,20 @@ def ranking_metrics(runs: DataFrame, qrels: DataFrame, ndcg_k: int = NDCG_K, rec
     )
 
 
+def judged_at_k(runs: DataFrame, qrels: DataFrame, k: int = NDCG_K) -> DataFrame:
+    """(run_id, query_id, judged, hits): share of the first ``k`` positions judged.
+
+    A low share means unjudged products fill the ranking, so its nDCG (which
+    counts them as irrelevant) understates it. The denominator is ``k`` even
+    for shorter rankings, like precision.
+    """
+    pos = positions(runs, k)
+    judged = qrels.select("query_id", "product_id").distinct().withColumn("j", F.lit(1))
+    per = pos.join(judged, ["query_id", "product_id"], "left").groupBy("run_id", "query_id").agg(
+        (F.count("j") / F.lit(float(k))).alias("judged"), F.count(F.lit(1)).cast("int").alias("hits"))
+    return per.select("run_id", "query_id", "judged", "hits")
+
+
 def run_ids(runs: DataFrame) -> list[str]:
     ids = [r[0] for r in runs.select("run_id").distinct().limit(MAX_RUNS + 1).collect()]
     if len(ids) > MAX_RUNS:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.text import tokens, utrim
 from shelfrank.operators.ranking import top_k, top_k_per_row
-from shelfrank.session import broadcast_if_small
+from shelfrank.session import broadcast_if_small, cut_lineage
 
 K1 = 1.2
 B = 0.75
@@ -61,7 +61,10 @@ def build_text_index(docs: DataFrame, text_col: str = "search_text") -> TextInde
     ``docs`` has one row per product_id (the search index rows). Products
     without tokens count in N with length 0 and have no postings.
     """
-    toks = _doc_tokens(docs, text_col)
+    # The tokenised documents feed the corpus statistics, the postings and
+    # the document frequencies; they are written once so the catalog is read
+    # and prepared once.
+    toks = cut_lineage(_doc_tokens(docs, text_col))
     stats = toks.agg(F.count(F.lit(1)).alias("n"), F.avg(F.size("toks")).alias("avgdl")).first()
     n_docs = int(stats["n"] or 0)
     avgdl = float(stats["avgdl"] or 0.0)
@@ -82,7 +85,7 @@ def build_text_index(docs: DataFrame, text_col: str = "search_text") -> TextInde
     idf = F.log(F.lit(1.0) + (F.lit(float(n_docs)) - F.col("df") + 0.5) / (F.col("df") + 0.5))
     norm_len = F.lit(1.0 - B) + F.lit(B) * F.col("doc_len") / F.lit(avgdl if avgdl > 0 else 1.0)
     weight = idf * F.col("tf") * F.lit(K1 + 1.0) / (F.col("tf") + F.lit(K1) * norm_len)
-    postings = postings.withColumn("weight", weight)
+    postings = cut_lineage(postings.withColumn("weight", weight))
     return TextIndex(postings=postings, n_docs=n_docs, avgdl=avgdl)
 
 

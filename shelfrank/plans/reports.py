@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfrank.functions.text import utrim
 from shelfrank.session import broadcast_if_small
 
 PERCENTILES = (0.5, 0.95, 0.99)
@@ -99,3 +100,21 @@ def latency_report(log: DataFrame) -> DataFrame:
     out = counts.join(pct, keys, "left").join(mx, keys, "left")
     return out.select(*keys, F.col("requests").cast("bigint"), F.col("errors").cast("bigint"),
                       "p50", "p95", "p99", "max_ms")
+
+
+def zero_hit_queries(log: DataFrame) -> DataFrame:
+    """Served queries that found nothing, with how often they were asked.
+
+    Distinct requests with status 'ok' are grouped by the query text trimmed
+    and lower-cased. One row per query with at least one zero-hit request:
+    its ok requests, those with no hits, and their share. The grouping
+    combines map-side, so a query asked millions of times is one partial row
+    per task before the shuffle.
+    """
+    once = log.dropDuplicates(["request_id"]).where(F.col("status") == "ok")
+    key = F.lower(utrim(F.coalesce(F.col("query"), F.lit(""))))
+    grouped = once.groupBy(key.alias("query")).agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(F.col("n_hits") == 0).alias("zero_hit_requests"))
+    return grouped.where(F.col("zero_hit_requests") > 0).select(
+        "query", F.col("requests").cast("bigint"), F.col("zero_hit_requests").cast("bigint"),
+        (F.col("zero_hit_requests") / F.col("requests")).alias("zero_hit_share"))
