@@ -1,9 +1,9 @@
 """Catalog, query and judgment preparation, validation and summaries.
 
 The raw tables arrive as strings with padding, blanks, repeats and junk.
-These operators type and clean them without dropping anything the contracts
-of later steps rely on; deduplication is always a grouped ``max_by`` so a hot
-key is combined map-side before any shuffle.
+These operators type and clean them without dropping anything later steps
+rely on; deduplication is always a grouped ``max_by`` so a hot key is
+combined map-side before any shuffle.
 """
 
 from __future__ import annotations

@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 from shelfrank.operators.ranking import global_positions
 from shelfrank.session import ship_package
 
+# Most candidate rows (queries x budget) the sequential turns take in one task.
+MAX_TURN_ROWS = 5_000_000
+
 
 def judged_query_counts(queries: DataFrame, judgments: DataFrame) -> DataFrame:
     """(query_id, query, exact_count) for prepared queries with a judgment."""
@@ -91,8 +94,17 @@ def _greedy(pdf: pd.DataFrame, budget: int) -> pd.DataFrame:
 
 
 def round_robin_products(selected: DataFrame, judgments: DataFrame, catalog_ids: DataFrame, budget: int) -> DataFrame:
-    """(product_id, take): products taken turn by turn, in taking order."""
+    """(product_id, take): products taken turn by turn, in taking order.
+
+    The turns run in one task over at most queries x budget candidate rows;
+    beyond ``MAX_TURN_ROWS`` the call fails and ``products_by_rank`` is the
+    order-free variant to use.
+    """
     ship_package(selected.sparkSession)
+    bound = selected.count() * max(1, int(budget))
+    if bound > MAX_TURN_ROWS:
+        raise ValueError(f"{bound} candidate rows exceed {MAX_TURN_ROWS} for sequential turns; "
+                         "use products_by_rank for budgets this large")
     cands = _query_lists(selected, judgments, catalog_ids, budget).withColumn("g", F.lit(0))
     return cands.groupBy("g").applyInPandas(
         lambda pdf: _greedy(pdf, budget), "product_id string, take int")
