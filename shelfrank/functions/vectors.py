@@ -2,7 +2,8 @@
 
 The hashed encoder maps each token occurrence to a bucket given by the first
 eight hex digits of the token's MD5, modulo the width, and scales the counts
-to unit length. It is lexical, not semantic, but it is deterministic, needs no
+to unit length. It is built from higher-order array functions, one hash per
+token and one native scan per bucket. It is lexical, not semantic, but it is deterministic, needs no
 model files and runs as a plain Spark expression. A real sentence model plugs
 in through ``shelfrank.operators.embedding.Encoder``.
 """
@@ -23,25 +24,32 @@ def token_bucket(t: Column, dims: int) -> Column:
     return F.pmod(F.conv(F.substring(F.md5(t), 1, 8), 16, 10).cast("bigint"), F.lit(dims)).cast("int")
 
 
+def _bind(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable."""
+    return F.transform(F.array(value), body)[0]
+
+
 def hashed_embedding_from_tokens(toks: Column, dims: int = H64_DIMS) -> Column:
     """Unit-length bucket counts of a token array; null when it is empty.
 
-    One pass over the tokens builds the counts; the finishing step divides by
-    the Euclidean norm of the accumulator, so nothing is evaluated twice.
+    Each token is hashed once; the count of bucket ``i`` is the array's size
+    minus the size left after ``array_remove(buckets, i)``, a native scan,
+    so no per-token work grows with the width. The bucket array and the
+    counts are bound as lambda variables so neither is evaluated twice.
     """
     buckets = F.transform(toks, lambda t: token_bucket(t, dims))
-    start = F.array_repeat(F.lit(0), dims)
 
-    def add(acc, i):
-        return F.transform(acc, lambda v, j: F.when(j == i, v + 1).otherwise(v))
+    def from_buckets(b):
+        counts = F.transform(F.sequence(F.lit(0), F.lit(dims - 1)), lambda i: F.size(b) - F.size(F.array_remove(b, i)))
+
+        def scale(c):
+            sq = F.aggregate(c, F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double"))
+            unit = _bind(sq, lambda q: F.transform(c, lambda v: (v.cast("double") / F.sqrt(q)).cast("float")))
+            return F.when(sq > 0, unit)
 
-    def finish(acc):
-        sq = F.aggregate(acc, F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double"))
-        scaled = F.transform(acc, lambda v: (v.cast("double") / F.sqrt(F.aggregate(
-            acc, F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double")))).cast("float"))
-        return F.when(sq > 0, scaled)
+        return _bind(counts, scale)
 
-    return F.aggregate(buckets, start, add, finish)
+    return _bind(buckets, from_buckets)
 
 
 def hashed_embedding(text, dims: int = H64_DIMS) -> Column:

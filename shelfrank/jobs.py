@@ -24,7 +24,7 @@ from shelfrank.operators.text_index import build_text_index, text_search
 from shelfrank.operators.vector_search import product_side, vector_search
 from shelfrank.plans import reports, study
 from shelfrank.plans import search as search_plan
-from shelfrank.session import cut_lineage, new_work_dir
+from shelfrank.session import broadcast_if_small, cut_lineage, new_work_dir
 from shelfrank.sources import catalog_files as files
 from shelfrank.sources import storage
 from shelfrank.sources.tables import read_products, read_table, table_path
@@ -32,6 +32,8 @@ from shelfrank.streaming import feed as feed_ops
 from shelfrank.streaming import latency as latency_stream
 
 HIT_COLUMNS = ["query_id", "rank", "product_id", "score"]
+# Separates the index name from the method in the study's run ids.
+RUN_TAG = "::"
 
 
 # ---------------------------------------------------------------- inputs
@@ -562,10 +564,12 @@ def leaderboard_job(spark: SparkSession, base: str) -> DataFrame:
 def run_study(spark: SparkSession, base: str) -> DataFrame:
     """Every configured index by every method, with time per query and memory.
 
-    Text legs are shared by all indexes; each index adds its own vector legs
-    (exact, cell-probed or compressed search by its algorithm) over vectors
-    of its model's width. Times are wall-clock seconds of materialising each
-    leg and each method, divided by the judged queries.
+    Text legs are shared by all indexes; each model's vectors are computed
+    once and shared by its indexes, and each index adds its own vector legs
+    (exact, cell-probed or compressed search by its algorithm). The runs of
+    all indexes are tagged with the index name and evaluated in one grouped
+    pass. Times are wall-clock seconds of materialising the text legs and
+    each index's vector legs, divided by the judged queries.
     """
     configs_df = read_table(spark, base, "index_configs")
     configs = index_build.read_configs(configs_df)
@@ -577,26 +581,35 @@ def run_study(spark: SparkSession, base: str) -> DataFrame:
     start = time.perf_counter()
     t, tf = study.text_legs(ti, judged)
     text_secs = time.perf_counter() - start
-    memory = {r["index_name"]: r["total_memory_mb"] for r in
-              index_build.memory_report(index, configs_df).select("index_name", "total_memory_mb").collect()}
-    rows = []
+    per_model: dict[tuple[str, int], tuple[DataFrame, DataFrame]] = {}
+    tagged, timing = [], []
     for c in configs:
-        prods = index.select("product_id", "search_text", "average_rating", "review_count").withColumn(
-            "pvec", hashed_embedding(F.col("search_text"), c.dims)).where(F.col("pvec").isNotNull())
-        prods = cut_lineage(prods.select("product_id", "pvec", "average_rating", "review_count"))
-        qv = cut_lineage(query_vectors(judged, dims=c.dims))
+        if (c.model, c.dims) not in per_model:
+            # One embedding pass per model, shared by all of its indexes.
+            prods = index.select("product_id", "search_text", "average_rating", "review_count").withColumn(
+                "pvec", hashed_embedding(F.col("search_text"), c.dims)).where(F.col("pvec").isNotNull())
+            per_model[(c.model, c.dims)] = (
+                cut_lineage(prods.select("product_id", "pvec", "average_rating", "review_count")),
+                cut_lineage(query_vectors(judged, dims=c.dims)))
+        prods, qv = per_model[(c.model, c.dims)]
         start = time.perf_counter()
         v, vf = study.vector_legs(qv, prods, algorithm=c.algorithm)
         vec_secs = time.perf_counter() - start
-        runs = cut_lineage(study.method_runs(study.Legs(t, tf, v, vf)))
-        scores = study.evaluate_methods(runs, qrels, judged).collect()
-        for s in scores:
-            rows.append((c.index_name, c.model, c.algorithm, s["search_method"], float(s["ndcg"]),
-                         float(s["recall"]), float(s["precision"]), 1000.0 * (text_secs + vec_secs) / n_q,
-                         float(memory.get(c.index_name, 0.0))))
-    return spark.createDataFrame(rows, "index_name string, model string, algorithm string, search_method string, "
-                                       "ndcg double, recall double, precision double, avg_query_time double, "
-                                       "total_memory_mb double")
+        runs = study.method_runs(study.Legs(t, tf, v, vf))
+        tagged.append(runs.withColumn("run_id", F.concat(F.lit(c.index_name + RUN_TAG), F.col("run_id"))))
+        timing.append((c.index_name, c.model, c.algorithm, 1000.0 * (text_secs + vec_secs) / n_q))
+    all_runs = tagged[0]
+    for r in tagged[1:]:
+        all_runs = all_runs.unionByName(r)
+    ids = [f"{c.index_name}{RUN_TAG}{m}" for c in configs for m in study.METHODS]
+    scores = study.evaluate_methods(cut_lineage(all_runs), qrels, judged, methods=ids)
+    parts = F.split(F.col("search_method"), RUN_TAG)
+    scores = scores.select(parts[0].alias("index_name"), parts[1].alias("search_method"), "ndcg", "recall", "precision")
+    info = spark.createDataFrame(timing, "index_name string, model string, algorithm string, avg_query_time double")
+    memory = index_build.memory_report(index, configs_df).select("index_name", "total_memory_mb")
+    return scores.join(broadcast_if_small(info), "index_name").join(broadcast_if_small(memory), "index_name").select(
+        "index_name", "model", "algorithm", "search_method", "ndcg", "recall", "precision", "avg_query_time",
+        "total_memory_mb")
 
 
 def run_study_job(spark: SparkSession, base: str) -> DataFrame:
