@@ -77,20 +77,27 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
-                       max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
-    """Broadcast ``df`` only after measuring it under both bounds.
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """Whether ``df`` stays under both bounds, measured in one bounded pass.
 
-    One bounded pass counts at most ``max_rows + 1`` rows and sums their size
-    as JSON text, a fair stand-in for their size in memory. Beyond either
-    bound the plain DataFrame is returned and the planner picks a shuffle
-    join, with adaptive skew splitting for hot keys.
+    At most ``max_rows + 1`` rows are counted and their size summed as JSON
+    text, a fair stand-in for their size in memory.
     """
     probe = df.limit(max_rows + 1)
     size = F.octet_length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])))
     row = probe.agg(F.count(F.lit(1)).alias("n"), F.sum(size).alias("b")).first()
     n, b = int(row["n"] or 0), int(row["b"] or 0)
-    return F.broadcast(df) if n <= max_rows and b <= max_bytes else df
+    return n <= max_rows and b <= max_bytes
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                       max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Broadcast ``df`` only after measuring it under both bounds.
+
+    Beyond either bound the plain DataFrame is returned and the planner picks
+    a shuffle join, with adaptive skew splitting for hot keys.
+    """
+    return F.broadcast(df) if fits_broadcast(df, max_rows, max_bytes) else df
 
 
 def default_parallelism(spark: SparkSession) -> int:

@@ -68,3 +68,34 @@ def test_ties_zero_vectors_and_string_ids(spark):
     assert [r["product_id"] for r in got] == ["10", "2", "far"]
     assert got[0]["score"] == pytest.approx(0.0, abs=1e-12)
     assert got[2]["score"] == pytest.approx(1.0)
+
+
+def test_broadcast_and_grid_paths_agree(small):
+    products, queries, exact = small
+    grid = vector_search(queries, products, k=10, strategy="grid")
+    scan = vector_search(queries, products.repartition(5), k=10, strategy="broadcast")
+    assert _rows(grid) == _rows(scan) == _rows(exact)
+
+
+def test_filtered_paths_agree(spark, data_root):
+    from shelfrank.operators.vector_search import vector_search_per_row_k
+
+    base = f"{data_root}/odd"
+    prods = product_side(jobs.load_index(spark, base), with_filters=True)
+    q = jobs.query_vectors(jobs.load_queries(spark, base)).select(
+        "query_id", "qvec",
+        F.when(F.col("query_id").endswith("1"), F.lit("sofas")).alias("f_class"),
+        F.when(F.col("query_id").endswith("2"), F.lit(4.0)).otherwise(F.lit(0.0)).alias("f_min_rating"),
+        F.when(F.col("query_id").endswith("3"), F.lit(5)).otherwise(F.lit(0)).cast("bigint").alias("f_min_reviews"),
+        (F.length("query_id") % 3 + 3).alias("k"))
+    from shelfrank.operators.vector_search import knn_candidates
+
+    a = knn_candidates(q, prods, 5, filtered=True, strategy="grid")
+    b = knn_candidates(q, prods, 5, filtered=True, strategy="broadcast")
+    from shelfrank.operators.ranking import top_k
+
+    ra = top_k(a, "query_id", 5, ascending=True)
+    rb = top_k(b, "query_id", 5, ascending=True)
+    assert _rows(ra) == _rows(rb)
+    assert _rows(vector_search_per_row_k(q, prods, 5, "query_id", "string")) == _rows(
+        ra.join(q.select("query_id", "k"), "query_id").where("rank <= k").drop("k"))
