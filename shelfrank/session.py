@@ -100,6 +100,30 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
     return F.broadcast(df) if fits_broadcast(df, max_rows, max_bytes) else df
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+
+
+def start_on_disk_state(spark: SparkSession, writer):
+    """Start a streaming query whose state lives in RocksDB on local disk.
+
+    The state of the library's streams grows with the data (request ids seen,
+    each product's winning event), so it is kept off the executor heap. The
+    provider is set only while the query starts and the session's own value
+    is restored afterwards; the checkpoint records the provider, so restarts
+    keep it.
+    """
+    before = spark.conf.get(_STATE_PROVIDER_KEY, None)
+    spark.conf.set(_STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
+    try:
+        return writer.start()
+    finally:
+        if before is None:
+            spark.conf.unset(_STATE_PROVIDER_KEY)
+        else:
+            spark.conf.set(_STATE_PROVIDER_KEY, before)
+
+
 def default_parallelism(spark: SparkSession) -> int:
     try:
         return int(spark.sparkContext.defaultParallelism)

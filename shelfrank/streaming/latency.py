@@ -3,7 +3,8 @@
 Redelivered log rows are dropped by ``request_id`` across micro-batches (the
 state store remembers every id seen), then a streaming aggregation keeps per
 (strategy, index) the request and error counts, the maximum, and a
-percentile sketch whose rank error is at most n / accuracy.
+percentile sketch whose rank error is at most n / accuracy. The state lives
+in RocksDB on local disk, since the set of request ids seen keeps growing.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.session import start_on_disk_state
 from shelfrank.sources.storage import exists, list_names
 
 SKETCH_ACCURACY = 10_000
@@ -59,8 +61,8 @@ def stream_latency_report(spark: SparkSession, log_path: str, sink: str, checkpo
             return
         batch.write.mode("errorifexists").parquet(target)
 
-    q = (report.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-         .foreachBatch(write).trigger(availableNow=True).start())
+    q = start_on_disk_state(spark, report.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+                            .foreachBatch(write).trigger(availableNow=True))
     q.awaitTermination()
     batches = [n for n in list_names(spark, sink) if n.startswith("batch=")]
     return spark.read.parquet(f"{sink}/{batches[-1]}")
