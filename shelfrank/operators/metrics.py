@@ -23,8 +23,6 @@ NDCG_K = 10
 RECALL_K = 25
 PRECISION_K = 25
 MAX_DEPTH = 25
-# Distinct run ids expanded against the query set.
-MAX_RUNS = 100_000
 
 
 def positions(runs: DataFrame, depth: int = MAX_DEPTH) -> DataFrame:
@@ -111,22 +109,18 @@ def judged_at_k(runs: DataFrame, qrels: DataFrame, k: int = NDCG_K) -> DataFrame
     return per.select("run_id", "query_id", "judged", "hits")
 
 
-def run_ids(runs: DataFrame) -> list[str]:
-    ids = [r[0] for r in runs.select("run_id").distinct().limit(MAX_RUNS + 1).collect()]
-    if len(ids) > MAX_RUNS:
-        raise ValueError(f"more than {MAX_RUNS} distinct run ids")
-    return sorted(ids)
-
-
 def per_query_metrics(runs: DataFrame, qrels: DataFrame, queries: DataFrame, ids: list[str] | None = None) -> DataFrame:
     """Every (run, prepared query) pair; a query a run did not answer scores 0.
 
-    The run ids are few (one per configuration), so they are expanded as a
-    literal array next to each query instead of a cross join.
+    The result holds every pair by definition, so the two id columns are
+    paired as they are; nothing is gathered on the way. ``ids`` names the runs
+    of a study, where one without any hit still counts.
     """
-    ids = run_ids(runs) if ids is None else ids
     qids = queries.select("query_id").distinct()
-    grid = qids.select(F.explode(F.array(*[F.lit(r) for r in ids]) if ids else F.array().cast("array<string>")).alias("run_id"), "query_id")
+    if ids is None:
+        grid = runs.select("run_id").distinct().join(qids)
+    else:
+        grid = qids.select(F.explode(F.lit(ids)).alias("run_id"), "query_id")
     scored = ranking_metrics(runs.join(qids, "query_id", "left_semi"), qrels)
     out = grid.join(scored, ["run_id", "query_id"], "left")
     return out.select(

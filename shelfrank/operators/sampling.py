@@ -2,12 +2,9 @@
 
 * ``select_judged_queries`` ranks judged queries by their Exact count.
 * ``round_robin_products`` spends a product budget across the chosen queries
-  turn by turn. The turns are sequential by nature: a query skips products
-  another query took earlier in the same round. Spark first cuts each query's
-  list to what can matter (its first ``budget`` distinct catalog products and
-  the unknown ids before them: once a query has passed that many products,
-  the budget is spent), so the one sequential pass sees at most
-  queries x budget candidates, a bound set by the parameters, not the data.
+  turn by turn. Spark reduces each query's list to its first ``budget``
+  catalog products, each with the number of turns lost before it, so the one
+  sequential step reads at most queries x budget rows.
 * ``products_by_rank`` is the order-free variant for large budgets: each
   product's best (position, query order), sorted, cut at the budget.
 * ``fill_products`` completes a budget with untaken products in id order.
@@ -15,6 +12,8 @@
 
 from __future__ import annotations
 
+from heapq import heapify, heappop, heappush
+
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,9 +21,6 @@ from pyspark.sql import functions as F
 from shelfrank.operators.ranking import global_positions
 from shelfrank.session import ship_package
 
-# Most candidate rows (queries x budget) the sequential turns take in one task.
-MAX_TURN_ROWS = 5_000_000
-
 
 def judged_query_counts(queries: DataFrame, judgments: DataFrame) -> DataFrame:
     """(query_id, query, exact_count) for prepared queries with a judgment."""
@@ -47,67 +43,65 @@ def select_judged_queries(queries: DataFrame, judgments: DataFrame, n: int = 24)
 
 
 def _query_lists(selected: DataFrame, judgments: DataFrame, catalog_ids: DataFrame, budget: int) -> DataFrame:
-    """Candidate rows of each selected query's list, cut to what can matter."""
-    j = judgments.join(selected.select("query_id", F.col("position").alias("qpos")), "query_id")
-    j = j.join(catalog_ids.withColumn("exists", F.lit(True)), "product_id", "left").withColumn(
-        "exists", F.coalesce(F.col("exists"), F.lit(False)))
-    existing = j.where("exists").groupBy("qpos", "product_id").agg(F.max("grade").alias("grade"))
-    w = Window.partitionBy("qpos").orderBy(F.col("grade").desc(), F.col("product_id").asc())
-    firsts = existing.withColumn("lpos", F.row_number().over(w)).where(F.col("lpos") <= F.lit(int(budget)))
-    cutoff = firsts.groupBy("qpos").agg(
-        F.count(F.lit(1)).alias("n_ex"),
-        F.max_by(F.struct("grade", "product_id"), F.col("lpos")).alias("last"),
-    )
-    dangling = j.where(~F.col("exists")).join(cutoff, "qpos", "left")
-    before = (F.col("n_ex").isNull() | (F.col("n_ex") < budget)
-              | (F.col("grade") > F.col("last.grade"))
-              | ((F.col("grade") == F.col("last.grade")) & (F.col("product_id") < F.col("last.product_id"))))
-    dangling = dangling.where(before).select("qpos", "product_id", "grade", F.lit(False).alias("exists"))
-    return firsts.select("qpos", "product_id", "grade", F.lit(True).alias("exists")).unionByName(dangling)
-
-
-def _greedy(pdf: pd.DataFrame, budget: int) -> pd.DataFrame:
-    lists = []
-    for _, g in pdf.sort_values(["qpos", "grade", "product_id"], ascending=[True, False, True]).groupby("qpos", sort=True):
-        lists.append(list(zip(g["product_id"], g["exists"])))
-    taken: set[str] = set()
-    order: list[str] = []
-    cursors = [0] * len(lists)
-    while len(order) < budget:
-        progressed = False
-        for i, lst in enumerate(lists):
-            while cursors[i] < len(lst):
-                pid, ok = lst[cursors[i]]
-                cursors[i] += 1
-                if pid not in taken:
-                    if ok:
-                        taken.add(pid)
-                        order.append(pid)
-                    progressed = True
-                    break
-            if len(order) >= budget:
-                break
-        if not progressed:
-            break
-    return pd.DataFrame({"product_id": pd.Series(order, dtype=object),
-                         "take": pd.Series(range(1, len(order) + 1), dtype="int32")})
+    """``qpos, place, product_id, lost``: each query's best ``budget`` catalog products in list order.
+
+    ``lost`` counts the judgments of unknown products that stand directly
+    before the product; each of them costs the query a turn.
+    """
+    judged = judgments.join(selected.select("query_id", F.col("position").alias("qpos")), "query_id")
+    known = judged.join(catalog_ids, "product_id", "left_semi").groupBy("qpos", "product_id").agg((-F.max("grade")).alias("worse"))
+    in_list = Window.partitionBy("qpos").orderBy("worse", "product_id")
+    best = known.withColumn("place", F.row_number().over(in_list)).where(F.col("place") <= int(budget))
+
+    # Unknown products are counted where they stand, never gathered: a query's list has at most ``budget`` entries.
+    lists = best.groupBy("qpos").agg(F.collect_list(F.struct("worse", "product_id")).alias("entries"))
+    here = F.struct((-F.col("grade")).alias("worse"), F.col("product_id"))
+    unknown = judged.join(catalog_ids, "product_id", "left_anti").join(lists, "qpos").select(
+        "qpos", (F.size(F.filter("entries", lambda entry: entry < here)) + 1).alias("place"))
+    lost = unknown.groupBy("qpos", "place").agg(F.count(F.lit(1)).alias("lost"))
+    return best.join(lost, ["qpos", "place"], "left").select("qpos", "place", "product_id", F.coalesce("lost", F.lit(0)).alias("lost"))
+
+
+def take_in_turns(lists: dict[int, list[tuple[str, int]]], budget: int) -> list[str]:
+    """Products in the order queries take them; a list holds (product, turns lost before it).
+
+    The next turn to be played is always the earliest one, then that of the
+    first query. Losing turns only moves a query's next turn to a later round.
+    """
+    turns = [(0, query, 0, False) for query in lists]
+    heapify(turns)
+    taken: dict[str, None] = {}
+    while turns and len(taken) < budget:
+        turn, query, place, waited = heappop(turns)
+        if place == len(lists[query]):
+            continue
+        product, lost = lists[query][place]
+        if lost and not waited:
+            heappush(turns, (turn + lost, query, place, True))
+        elif product in taken:
+            heappush(turns, (turn, query, place + 1, False))
+        else:
+            taken[product] = None
+            heappush(turns, (turn + 1, query, place + 1, False))
+    return list(taken)
 
 
 def round_robin_products(selected: DataFrame, judgments: DataFrame, catalog_ids: DataFrame, budget: int) -> DataFrame:
     """(product_id, take): products taken turn by turn, in taking order.
 
-    The turns run in one task over at most queries x budget candidate rows;
-    beyond ``MAX_TURN_ROWS`` the call fails and ``products_by_rank`` is the
-    order-free variant to use.
+    Each turn depends on all before it, so one task plays them, over at most
+    queries x budget rows.
     """
     ship_package(selected.sparkSession)
-    bound = selected.count() * max(1, int(budget))
-    if bound > MAX_TURN_ROWS:
-        raise ValueError(f"{bound} candidate rows exceed {MAX_TURN_ROWS} for sequential turns; "
-                         "use products_by_rank for budgets this large")
-    cands = _query_lists(selected, judgments, catalog_ids, budget).withColumn("g", F.lit(0))
-    return cands.groupBy("g").applyInPandas(
-        lambda pdf: _greedy(pdf, budget), "product_id string, take int")
+
+    def play(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["qpos", "place"])
+        lists = {q: list(zip(own["product_id"], own["lost"], strict=True)) for q, own in rows.groupby("qpos")}
+        taken = take_in_turns(lists, budget)
+        return pd.DataFrame({"product_id": pd.Series(taken, dtype=object), "take": pd.Series(range(1, len(taken) + 1), dtype="int32")})
+
+    lists = _query_lists(selected, judgments, catalog_ids, budget).withColumn("all", F.lit(0))
+    return lists.groupBy("all").applyInPandas(play, "product_id string, take int")
 
 
 def fill_products(taken: DataFrame, catalog_ids: DataFrame, budget: int) -> DataFrame:

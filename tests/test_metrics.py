@@ -1,4 +1,4 @@
-"""Ranking metrics on hand-computed cases (tolerance 1e-9)."""
+"""Ranking metrics on hand-computed cases ."""
 
 from __future__ import annotations
 
@@ -8,13 +8,15 @@ from shelfrank.operators import metrics
 
 CASES = [
     # metric, ranking, grades, k, expected
-    ("ndcg", ["a", "b", "c"], {"a": 2, "b": 1, "c": 0}, 10, 1.0),
-    ("ndcg", ["x", "y", "z"], {"a": 2, "b": 1}, 10, 0.0),
     ("ndcg", ["b", "a"], {"a": 2, "b": 1}, 10, 0.8597186999),
-    ("ndcg", ["x1", "x2", "x3", "a"], {"a": 2}, 3, 0.0),
     ("recall", ["a", "x", "b"], {"a": 2, "b": 1, "c": 0, "d": 1}, 25, 2 / 3),
-    ("recall", ["a", "b", "c"], {p: 1 for p in "abcde"}, 3, 1.0),
-    ("recall", ["a"], {"a": 0}, 25, 0.0),
+    # 2 / log2(3) gained of 2 + 2 / log2(3) + 1 / 2 possible
+    ("ndcg", ["rug", "lamp"], {"lamp": 2, "sofa": 2, "desk": 1}, 10, 0.3354350434),
+    # the only relevant hit stands behind the cut
+    ("ndcg", ["rug", "vase", "lamp"], {"lamp": 1}, 2, 0.0),
+    # 2 of the 2 that fit are found, of 4 relevant ones
+    ("recall", ["lamp", "sofa", "rug"], {"lamp": 1, "sofa": 2, "desk": 1, "vase": 1}, 2, 1.0),
+    ("recall", ["lamp", "rug"], {"lamp": 0, "rug": 0}, 25, 0.0),
 ]
 
 

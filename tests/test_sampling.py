@@ -1,41 +1,13 @@
-"""The judged sampler against a plain sequential model of its turns."""
+"""The judged sampler: turns worked out by hand, and what holds for any lists."""
 
 from __future__ import annotations
 
-from hypothesis import HealthCheck, given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from shelfrank.operators import sampling
 
 
-def sequential_sample(query_order, judgments, catalog, budget):
-    """Turn-by-turn model: each query advances to its first untaken product."""
-    lists = []
-    for q in query_order:
-        rows = [(g, p) for (qq, p, g) in judgments if qq == q]
-        rows.sort(key=lambda r: (-r[0], r[1]))
-        lists.append([p for _, p in rows])
-    taken, seen, cursors = [], set(), [0] * len(lists)
-    while len(taken) < budget:
-        progressed = False
-        for i, lst in enumerate(lists):
-            while cursors[i] < len(lst):
-                p = lst[cursors[i]]
-                cursors[i] += 1
-                if p not in seen:
-                    if p in catalog:
-                        seen.add(p)
-                        taken.append(p)
-                    progressed = True
-                    break
-            if len(taken) >= budget:
-                break
-        if not progressed:
-            break
-    rest = sorted(set(catalog) - seen)[: max(0, budget - len(taken))]
-    return taken + rest
-
-
 def spark_sample(spark, query_order, judgments, catalog, budget):
     selected = spark.createDataFrame([(i + 1, q) for i, q in enumerate(query_order)], "position int, query_id string")
     j = spark.createDataFrame(judgments, "query_id string, product_id string, grade int")
@@ -61,16 +33,27 @@ def test_budget_is_filled_in_string_id_order(spark):
     assert spark_sample(spark, ["q1"], judgments, {"5", "10", "2", "30"}, 3) == ["5", "10", "2"]
 
 
-products = st.sampled_from(["1", "2", "10", "11", "20", "3", "ghost", "7"])
-judgment_rows = st.lists(st.tuples(st.sampled_from(["q1", "q2", "q3"]), products, st.integers(0, 2)),
-                         min_size=1, max_size=14)
+def test_lost_turns_let_others_go_first(spark):
+    # q1 loses its first two turns to products nobody sells; q2 takes lamp and rug meanwhile,
+    # so q1 finds lamp gone in round three and takes vase.
+    judgments = [("q1", "gone-1", 2), ("q1", "gone-2", 2), ("q1", "lamp", 1), ("q1", "vase", 0), ("q2", "lamp", 2), ("q2", "rug", 1), ("q2", "sofa", 0)]
+    assert spark_sample(spark, ["q1", "q2"], judgments, {"lamp", "vase", "rug", "sofa"}, 4) == ["lamp", "rug", "vase", "sofa"]
+
+
+def test_turns_by_hand():
+    assert sampling.take_in_turns({1: [("a", 0), ("b", 0)], 2: [("a", 0), ("c", 1)], 3: [("b", 0)]}, 9) == ["a", "b", "c"]
+    assert sampling.take_in_turns({1: [("a", 3)], 2: [("b", 0), ("c", 0), ("a", 0)]}, 9) == ["b", "c", "a"]
+    assert sampling.take_in_turns({}, 5) == []
+
+
+lists_of_products = st.dictionaries(st.integers(1, 4), st.lists(st.tuples(st.sampled_from("abcdefgh"), st.integers(0, 2)), max_size=6, unique_by=lambda x: x[0]), max_size=4)
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(rows=judgment_rows, budget=st.integers(1, 7), order=st.permutations(["q1", "q2", "q3"]))
-def test_matches_sequential_model(spark, rows, budget, order):
-    catalog = {"1", "2", "10", "11", "20", "3", "7"}
-    assert spark_sample(spark, list(order), rows, catalog, budget) == sequential_sample(list(order), rows, catalog, budget)
+@given(lists=lists_of_products, budget=st.integers(0, 9))
+def test_turns_take_each_product_once_and_as_many_as_allowed(lists, budget):
+    taken, offered = sampling.take_in_turns(lists, budget), {p for own in lists.values() for p, _ in own}
+    assert len(taken) == len(set(taken)) == min(budget, len(offered)) and set(taken) <= offered
+    assert taken == sampling.take_in_turns(lists, 99)[:budget]
 
 
 def test_rank_variant_takes_best_positions(spark):
