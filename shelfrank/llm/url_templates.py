@@ -97,7 +97,6 @@ def _judged_templates(rows: DataFrame) -> DataFrame:
     labelled, blocked = F.count("found.verdict"), F.count_if(F.col("found.verdict") == "block")
     own = cut_lineage(rows.groupBy(F.col("host").alias("h"), F.col("template").alias("t")).agg(labelled.alias("n"), blocked.alias("b")))
     everywhere = own.groupBy(F.col("t").alias("t2")).agg(F.sum("n").alias("n2"), F.sum("b").alias("b2"))
-    usual = own.agg((F.sum("b") + 1) / (F.sum("n") + 2)).first()[0]
     host = own.groupBy(F.col("h").alias("h3")).agg(F.sum("n").alias("n3"), F.sum("b").alias("b3"))
     beside = own.join(host, F.col("h") == F.col("h3"))
     rest, pooled = F.col("n3") - F.col("n"), F.col("b3") / F.col("n3")
@@ -108,7 +107,8 @@ def _judged_templates(rows: DataFrame) -> DataFrame:
     every = beside.join(merged, F.col("h") == F.col("h4"), "left").join(everywhere, F.col("t") == F.col("t2"))
     # A branch without labelled URLs of its own has nothing to be like its siblings in.
     use = F.when(F.col("alone") | (F.col("n") == 0), F.struct("n", "b")).otherwise(F.struct(F.col("n4").alias("n"), F.col("b4").alias("b")))
-    prior = (F.col("b2") + SMOOTHING * (0.5 if usual is None else usual)) / (F.col("n2") + SMOOTHING)
+    # Even odds where no host has labels for the template, so that nothing is rejected without evidence.
+    prior = (F.col("b2") + SMOOTHING * 0.5) / (F.col("n2") + SMOOTHING)
     return every.select("h", "t", ((use["b"] + SMOOTHING * prior) / (use["n"] + SMOOTHING)).alias("blocked_share"))
 
 
@@ -116,7 +116,8 @@ def filter_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``page_id, host, path, rule, verdict, template, blocked_share`` for every row of ``pages(page_id, url)``.
 
     A null URL or one without ``://`` has an empty host and path, fits no rule
-    and is judged by what all URLs show. Repeated rows are judged alike.
+    and is judged by its template like any other; a template without labelled
+    URLs on any host is allowed. Repeated rows are judged alike.
     """
     rows = pages.select(pages["page_id"].alias("page_id"), url_host(pages["url"]).alias("host"), url_path(pages["url"]).alias("path"))
     rows = _with_templates(rows.withColumn("found", matching_rule(F.col("host"), F.col("path"), rules)))

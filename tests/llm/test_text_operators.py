@@ -118,7 +118,7 @@ def test_url_rules_and_odd_urls(spark):
     found = {r["page_id"]: (r["host"], r["path"], r["rule"], r["verdict"]) for r in url_templates.filter_urls(pages).collect()}
     assert found[1] == ("a.example.com", "/en/7", "example.com/en/", "block")
     assert found[2] == ("www.example.com", "/en/1", "www.example.com/en/", "allow")
-    assert found[3][:3] == found[4][:3] == ("", "", None)
+    assert found[3] == found[4] == ("", "", None, "allow")  # nothing speaks against them
     assert found[5] == ("b.net", "/fr/2", "net/fr/", "block")
 
 
