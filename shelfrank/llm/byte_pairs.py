@@ -33,8 +33,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 LOOK_AHEAD = 3
 CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 256
-#: Encoded stretches of text a worker remembers before it starts afresh.
-REMEMBERED = 300_000
+#: Encoded stretches of text a task remembers before it starts afresh.
+REMEMBERED = 100_000
 
 _SPLIT = regex.compile(SPLIT_PATTERN)
 #: A space after anything but white space: a pre-token always ends before it.
@@ -114,7 +114,9 @@ def _encoded_chunks(held):
         rows = rows.sort_values("chunk").drop_duplicates("chunk")
         text = "".join(x[:CHUNK_CHARS] for x in rows["part"])
         ends = stitch(text, [np.frombuffer(e, np.int64) + k * CHUNK_CHARS for k, e in zip(rows["chunk"], rows["ends"], strict=True)])
-        ids = _encoder(held.value).encode_pieces(text, ends)
+        encoder = _encoder(held.value)
+        ids = encoder.encode_pieces(text, ends)
+        encoder.clear()
         return pd.DataFrame({"doc_id": [rows["doc_id"].iloc[0]] * copies, "token_ids": [ids] * copies})
 
     return encoded
@@ -141,8 +143,10 @@ def encode_texts(spark: SparkSession, docs: DataFrame, ranks_path: str) -> DataF
 
     @F.pandas_udf("binary")
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        encoder = _encoder(held.value)
         for batch in batches:
-            yield pd.Series([_encoder(held.value).encode(t) if t else b"" for t in batch], dtype=object)
+            yield pd.Series([encoder.encode(t) if t else b"" for t in batch], dtype=object)
+        encoder.clear()  # workers outlive their tasks, idle ones too
 
     length = F.coalesce(F.length("text"), F.lit(0))
     short = docs.where(length <= CHUNK_CHARS).select("doc_id", encoded(F.col("text")).alias("token_ids"))
