@@ -29,7 +29,7 @@ WINDOW = 10
 #: Benchmark words held by one block of windows.
 BLOCK_WORDS = 500_000
 #: Bytes of text a shard's index covers.
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 4 << 20
 
 
 @dataclass

@@ -28,7 +28,7 @@ NOT_SPACE = ~_byte_class(_ASCII_SPACE)
 ALNUM = _byte_class([*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)])
 
 #: Texts are joined and hashed in blocks of about this many bytes.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 _SLICE = 1 << 20
 _LONG_WORD = 1 << 16
 _BASE = 0x9E3779B97F4A7C15
