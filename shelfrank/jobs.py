@@ -31,6 +31,8 @@ from shelfrank.sources.tables import read_products, read_table, table_path
 from shelfrank.streaming import feed as feed_ops
 from shelfrank.streaming import latency as latency_stream
 
+# What the catalog filters of a search read.
+FILTER_COLUMNS = ["product_class", "average_rating", "review_count"]
 HIT_COLUMNS = ["query_id", "rank", "product_id", "score"]
 # Separates the index name from the method in the study's run ids.
 RUN_TAG = "::"
@@ -43,8 +45,9 @@ def load_catalog(spark: SparkSession, base: str, keep_position: bool = False) ->
     return cat.prepare_catalog(read_products(spark, base), keep_position=keep_position)
 
 
-def load_index(spark: SparkSession, base: str) -> DataFrame:
-    return cat.index_rows(read_products(spark, base))
+def load_index(spark: SparkSession, base: str, columns: list[str] | None = None) -> DataFrame:
+    """The search index rows; with ``columns`` only those are read, beside the id."""
+    return cat.index_rows(read_products(spark, base), columns=columns)
 
 
 def load_queries(spark: SparkSession, base: str) -> DataFrame:
@@ -218,7 +221,7 @@ def export_judged_set_job(spark: SparkSession, base: str) -> DataFrame:
 def embed_catalog_job(spark: SparkSession, base: str) -> DataFrame:
     """Stand-in vectors per product, written keyed by product_id."""
     root = new_work_dir(spark, "vectors")
-    vectors = load_index(spark, base).select("product_id", "embedding")
+    vectors = load_index(spark, base, ["embedding"])
     storage.commit_table(vectors, f"{root}/vectors")
     out = storage.read_committed(spark, f"{root}/vectors")
     skipped = out.where(F.col("embedding").isNull()).count()
@@ -237,12 +240,15 @@ def _cache_table(spark: SparkSession, base: str, root: str) -> str:
 def embed_with_cache(spark: SparkSession, base: str, root: str, model: str = embedding.DEFAULT_MODEL) -> DataFrame:
     """Distinct catalog texts embedded through the cache; new pairs appended."""
     table = _cache_table(spark, base, root)
-    texts = load_index(spark, base).select(F.col("search_text").alias("text"))
+    texts = load_index(spark, base, ["search_text"]).select(F.col("search_text").alias("text"))
     done = f"{root}/embedded"
     if not storage.is_committed(spark, done):
         emb = embedding.embed_texts_cached(texts, storage.read_committed(spark, table), embedding.encoder_for(model))
         storage.commit_table(emb, done)
-        storage.append_table(embedding.new_cache_rows(storage.read_committed(spark, done)), table)
+    # The cache names the result it has taken in, so a rerun after a stop
+    # between the two writes still adds the new vectors, and adds them once.
+    if storage.latest_commit(spark, table).get("added") != done:
+        storage.append_table(embedding.new_cache_rows(storage.read_committed(spark, done)), table, info={"added": done})
     return storage.read_committed(spark, done).select("content_hash", "model", "source", "embedding")
 
 
@@ -289,7 +295,7 @@ def vector_audit_job(spark: SparkSession, base: str) -> DataFrame:
 
 def build_text_index_job(spark: SparkSession, base: str) -> DataFrame:
     root = new_work_dir(spark, "text-index")
-    ti = build_text_index(load_index(spark, base))
+    ti = build_text_index(load_index(spark, base, ["search_text", *FILTER_COLUMNS]))
     storage.commit_table(ti.public_postings(), f"{root}/postings")
     stats = spark.createDataFrame([(ti.n_docs, ti.avgdl)], "n_docs bigint, avgdl double")
     storage.commit_table(stats, f"{root}/corpus_stats")
@@ -316,7 +322,7 @@ def index_memory_report_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def build_ann_index_job(spark: SparkSession, base: str) -> DataFrame:
-    idx = ann.build_ann_index(cut_lineage(product_side(load_index(spark, base))))
+    idx = ann.build_ann_index(cut_lineage(product_side(load_index(spark, base, ["embedding"]))))
     return idx.cells.select("product_id", "cell")
 
 
@@ -325,40 +331,40 @@ def build_ann_index_job(spark: SparkSession, base: str) -> DataFrame:
 
 def text_search_job(spark: SparkSession, base: str) -> DataFrame:
     """BM25 top 10 per prepared query over the products' search text."""
-    index = build_text_index(load_index(spark, base))
+    index = build_text_index(load_index(spark, base, ["search_text", *FILTER_COLUMNS]))
     return text_search(index, load_queries(spark, base), k=10)
 
 
 def text_search_product_name_job(spark: SparkSession, base: str) -> DataFrame:
-    index = build_text_index(load_index(spark, base), text_col="product_name")
+    index = build_text_index(load_index(spark, base, ["product_name", *FILTER_COLUMNS]), text_col="product_name")
     return text_search(index, load_queries(spark, base), k=10)
 
 
 def text_search_filtered_job(spark: SparkSession, base: str) -> DataFrame:
-    index = build_text_index(load_index(spark, base))
+    index = build_text_index(load_index(spark, base, ["search_text", *FILTER_COLUMNS]))
     return text_search(index, load_queries_with_class(spark, base), k=10, per_query_filter=True)
 
 
 def vector_search_job(spark: SparkSession, base: str) -> DataFrame:
     """Exact cosine top 10 per prepared query over the stand-in vectors."""
-    products = cut_lineage(product_side(load_index(spark, base)))
+    products = cut_lineage(product_side(load_index(spark, base, ["embedding"])))
     return vector_search(query_vectors(load_queries(spark, base)), products, k=10)
 
 
 def filtered_vector_search_job(spark: SparkSession, base: str) -> DataFrame:
-    products = product_side(load_index(spark, base), with_filters=True).where(study.quality())
+    products = product_side(load_index(spark, base, ["embedding", *FILTER_COLUMNS]), with_filters=True).where(study.quality())
     products = cut_lineage(products.select("product_id", "pvec"))
     return vector_search(query_vectors(load_queries(spark, base)), products, k=10)
 
 
 def ann_search_job(spark: SparkSession, base: str) -> DataFrame:
-    idx = ann.build_ann_index(cut_lineage(product_side(load_index(spark, base))))
+    idx = ann.build_ann_index(cut_lineage(product_side(load_index(spark, base, ["embedding"]))))
     return ann.ann_search(query_vectors(load_queries(spark, base)), idx, k=10)
 
 
 def ann_recall_sweep_job(spark: SparkSession, base: str) -> DataFrame:
     """Recall at 10 of approximate search against exact search, per probe count."""
-    products = cut_lineage(product_side(load_index(spark, base)))
+    products = cut_lineage(product_side(load_index(spark, base, ["embedding"])))
     qv = cut_lineage(query_vectors(load_queries(spark, base)))
     exact = cut_lineage(vector_search(qv, products, k=10))
     idx = ann.build_ann_index(products)
@@ -375,7 +381,7 @@ def ann_recall_sweep_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def compressed_search_job(spark: SparkSession, base: str) -> DataFrame:
-    idx = ann.build_compressed_index(cut_lineage(product_side(load_index(spark, base))))
+    idx = ann.build_compressed_index(cut_lineage(product_side(load_index(spark, base, ["embedding"]))))
     return ann.compressed_search(query_vectors(load_queries(spark, base)), idx, k=10)
 
 
@@ -437,7 +443,8 @@ def clean_query_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def catalog_filter_counts_job(spark: SparkSession, base: str) -> DataFrame:
-    return search_plan.catalog_filter_counts(read_table(spark, base, "search_requests"), load_index(spark, base))
+    return search_plan.catalog_filter_counts(read_table(spark, base, "search_requests"),
+                                             load_index(spark, base, FILTER_COLUMNS))
 
 
 def search_job(spark: SparkSession, base: str) -> DataFrame:
@@ -462,24 +469,23 @@ def search_results_page_job(spark: SparkSession, base: str) -> DataFrame:
 
 def hydrate_hits_job(spark: SparkSession, base: str) -> DataFrame:
     hits = load_runs(spark, base).distinct()
-    out = display.hydrate_hits(hits, load_index(spark, base))
+    out = display.hydrate_hits(hits, load_index(spark, base, display.DISPLAY_FIELDS))
     return out.select("run_id", "query_id", "rank", "product_id", "score", *display.DISPLAY_FIELDS)
 
 
 def format_hits_job(spark: SparkSession, base: str) -> DataFrame:
     hits = load_runs(spark, base).distinct()
-    hyd = display.hydrate_hits(hits, load_index(spark, base))
+    hyd = display.hydrate_hits(hits, load_index(spark, base, display.DISPLAY_FIELDS))
     return display.format_hits(hyd, ["run_id", "query_id", "rank", "product_id"])
 
 
 def fetch_products_job(spark: SparkSession, base: str) -> DataFrame:
-    out = display.fetch_products(load_index(spark, base), load_runs(spark, base))
-    return out.select("product_id", "product_name", "product_class", "product_description", "product_features",
-                      "average_rating", "rating_count", "review_count")
+    shown = [*display.DISPLAY_FIELDS, "rating_count", "review_count"]
+    return display.fetch_products(load_index(spark, base, shown), load_runs(spark, base)).select("product_id", *shown)
 
 
 def facets_job(spark: SparkSession, base: str) -> DataFrame:
-    return reports.facets(load_index(spark, base))
+    return reports.facets(load_index(spark, base, ["product_class", "average_rating"]))
 
 
 # ---------------------------------------------------------------- evaluation

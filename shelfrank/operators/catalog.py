@@ -105,13 +105,17 @@ def latest_per_product(catalog: DataFrame) -> DataFrame:
     return catalog.groupBy("product_id").agg(winner).select("product_id", "w.*")
 
 
-def index_rows(raw: DataFrame, dims: int = H64_DIMS) -> DataFrame:
-    """The search index rows: one per product_id with its hashed embedding."""
-    latest = latest_per_product(prepare_catalog(raw, keep_position=True))
-    return latest.select(
-        *[c for c in INDEX_COLUMNS if c != "embedding"],
-        hashed_embedding(F.col("search_text"), dims).alias("embedding"),
-    )
+def index_rows(raw: DataFrame, dims: int = H64_DIMS, columns: list[str] | None = None) -> DataFrame:
+    """The search index rows: one per product_id with its hashed embedding.
+
+    With ``columns`` only those are returned beside the id, and only what they
+    need is read and shuffled: a struct of winners can't be pruned afterwards.
+    """
+    columns = [c for c in INDEX_COLUMNS if c == "product_id" or columns is None or c in columns]
+    needed = {"search_text" if c == "embedding" else c for c in columns} - {"product_id"}
+    catalog = prepare_catalog(raw, keep_position=True).select("product_id", *sorted(needed), "src_file", "src_row")
+    return latest_per_product(catalog).select(
+        *[hashed_embedding(F.col("search_text"), dims).alias(c) if c == "embedding" else F.col(c) for c in columns])
 
 
 def prepare_queries(raw: DataFrame) -> DataFrame:

@@ -10,14 +10,11 @@ k x shards rows per query. Nothing but those k rows per query and cell leaves
 a task, no cell exceeds the configured number of products or queries, and a
 lost executor just recomputes its cells.
 
-Against a large catalog, a query batch small enough to broadcast (bounded
-rows and bytes) takes a cheaper path: it is shipped to every product
-partition, each partition keeps its local top k per query, and product
-vectors are never shuffled.
-
-The same kernel serves the inverted-file approximate search (the grid gains a
-``cell`` key, and queries are copied only to the cells they probe) and the
-search over 8-bit codes (the kernel decodes product vectors before scoring).
+The same kernel serves the inverted-file approximate search and the search
+over 8-bit codes (the kernel decodes product vectors before scoring). For the
+former, whole cells are packed into the shards: a query is copied once to each
+shard that holds a cell it probes, and scored against the products of those
+cells only.
 
 Scores are cosine distances 1 - cos(q, p) in double precision; lower is
 better, and ties go by distance rounded to 9 places, then product_id.
@@ -35,7 +32,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.vectors import is_zero_vector
 from shelfrank.operators.ranking import top_k, top_k_per_row
-from shelfrank.session import cut_lineage, default_parallelism, fits_broadcast, ship_package
+from shelfrank.session import default_parallelism, ship_package
 
 # Upper bounds on one grid cell: products and queries held in a task.
 MAX_CELL_PRODUCTS = 50_000
@@ -44,12 +41,6 @@ MAX_CELL_QUERIES = 100_000
 SCORE_CHUNK = 16_000_000
 # Below this many products per shard, more shards add no useful parallelism.
 MIN_SHARD_PRODUCTS = 500
-# A query batch up to these bounds is broadcast to the product partitions
-# instead of shuffling products into the grid, once the catalog is large
-# enough that moving its vectors costs more than the grid's parallelism buys.
-BROADCAST_QUERIES_ROWS = 100_000
-BROADCAST_QUERIES_BYTES = 64 * 1024 * 1024
-BROADCAST_MIN_PRODUCTS = 1_000_000
 
 
 @dataclass
@@ -98,12 +89,30 @@ def _local_topk(dist: np.ndarray, prank: np.ndarray, k: int):
     return np.concatenate(out_rows), np.concatenate(out_cols)
 
 
-def _make_kernel(k: int, qid: str, filtered: bool, decoder: Decoder | None):
+def _probed_distances(qmat: np.ndarray, pmat: np.ndarray, visits: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Distances to the products of the cells each query visits, infinite elsewhere.
+
+    Products are sorted by cell; cell ``c`` holds rows ``bounds[c]:bounds[c + 1]``.
+    """
+    dist = np.full((len(qmat), len(pmat)), np.inf)
+    for c in range(visits.shape[1]):
+        rows = np.flatnonzero(visits[:, c])
+        dist[rows, bounds[c]:bounds[c + 1]] = 1.0 - qmat[rows] @ pmat[bounds[c]:bounds[c + 1]].T
+    return dist
+
+
+def _make_kernel(k: int, qid: str, filtered: bool, decoder: Decoder | None, cell_col: str | None = None,
+                 probe_col: str | None = None):
     def kernel(qdf: pd.DataFrame, pdf: pd.DataFrame) -> pd.DataFrame:
         empty = pd.DataFrame({qid: pd.Series([], dtype=object), "product_id": pd.Series([], dtype=object),
                               "score": pd.Series([], dtype=np.float64)})
         if len(qdf) == 0 or len(pdf) == 0:
             return empty
+        if cell_col is not None:
+            pdf = pdf.sort_values(cell_col, kind="stable")
+            cells, starts = np.unique(pdf[cell_col].to_numpy(), return_index=True)
+            bounds = np.append(starts, len(pdf))
+            visits = np.stack([np.isin(cells, probes) for probes in qdf[probe_col]])
         if decoder is not None:
             pmat = decoder.decode(pdf)
         else:
@@ -128,7 +137,10 @@ def _make_kernel(k: int, qid: str, filtered: bool, decoder: Decoder | None):
         parts = []
         for s in range(0, len(qids), step):
             e = min(len(qids), s + step)
-            dist = 1.0 - qmat[s:e] @ pmat.T
+            if cell_col is None:
+                dist = 1.0 - qmat[s:e] @ pmat.T
+            else:
+                dist = _probed_distances(qmat[s:e], pmat, visits[s:e], bounds)
             if filtered:
                 ok = np.ones(dist.shape, dtype=bool)
                 for i in range(s, e):
@@ -149,47 +161,6 @@ def _make_kernel(k: int, qid: str, filtered: bool, decoder: Decoder | None):
     return kernel
 
 
-def _best_k(cands: pd.DataFrame, k: int, qid: str) -> pd.DataFrame:
-    """Per query the first ``k`` rows by (distance rounded to 9 places, id)."""
-    if len(cands) == 0:
-        return cands
-    order = cands.assign(_r=np.round(cands["score"].to_numpy(dtype=np.float64), 9)).sort_values(
-        [qid, "_r", "product_id"], kind="stable")
-    return order.groupby(qid, sort=False).head(k).drop(columns="_r")
-
-
-def _scan_candidates(queries: DataFrame, products: DataFrame, k: int, qid: str, qid_type: str, filtered: bool,
-                     decoder: Decoder | None) -> DataFrame:
-    """Local top-k per query of every product partition, queries broadcast.
-
-    The query batch (already measured under the broadcast bounds) is shipped
-    once to every executor; each product partition scores its own rows batch
-    by batch and keeps the first k per query by the total order (rounded
-    distance, product id), so product vectors never move.
-    """
-    spark = queries.sparkSession
-    shared = spark.sparkContext.broadcast(queries.toPandas())
-    kernel = _make_kernel(k, qid, filtered, decoder)
-    # A product table stored in fewer partitions than there are cores is
-    # spread first; a large table keeps its scan splits and never moves.
-    cores = default_parallelism(spark)
-    if products.rdd.getNumPartitions() < cores:
-        products = products.repartition(cores)
-
-    def scan(batches):
-        q = shared.value
-        kept = None
-        for pdf in batches:
-            if len(pdf) == 0 or len(q) == 0:
-                continue
-            found = kernel(q, pdf)
-            kept = found if kept is None else _best_k(pd.concat([kept, found], ignore_index=True), k, qid)
-        if kept is not None and len(kept):
-            yield _best_k(kept, k, qid)
-
-    return products.mapInPandas(scan, f"{qid} {qid_type}, product_id string, score double")
-
-
 def usable_products(products: DataFrame, vec_col: str = "embedding") -> DataFrame:
     """Products with a non-null, non-zero vector."""
     return products.where(F.col(vec_col).isNotNull() & ~is_zero_vector(F.col(vec_col)))
@@ -205,16 +176,9 @@ def knn_candidates(
     decoder: Decoder | None = None,
     cell_col: str | None = None,
     probe_col: str | None = None,
-    strategy: str = "auto",
 ) -> DataFrame:
     """Local top-k rows of every grid cell: (qid, product_id, score).
 
-    ``strategy`` is 'broadcast' (queries shipped to every product
-    partition), 'grid' (both sides hashed into cells) or 'auto', which
-    broadcasts a query batch measured under the bounds when the catalog
-    holds at least ``BROADCAST_MIN_PRODUCTS`` vectors and uses the grid
-    otherwise; cell-probed search always uses the grid.
-
     ``queries`` has ``qid`` and ``qvec``; ``products`` has ``product_id`` and
     ``pvec`` (or ``codes``, ``lo``, ``hi`` with a decoder). With ``filtered``
     both sides carry the catalog-filter columns. With ``cell_col`` products
@@ -226,26 +190,27 @@ def knn_candidates(
     n_p = products.count()
     if n_q == 0 or n_p == 0:
         return spark.createDataFrame([], f"{qid} {qid_type}, product_id string, score double")
-    if strategy == "auto":
-        strategy = "grid"
-        if cell_col is None and n_q <= BROADCAST_QUERIES_ROWS and n_p >= BROADCAST_MIN_PRODUCTS:
-            queries = cut_lineage(queries)
-            if fits_broadcast(queries, BROADCAST_QUERIES_ROWS, BROADCAST_QUERIES_BYTES):
-                strategy = "broadcast"
-    if strategy == "broadcast":
-        return _scan_candidates(queries, products, k, qid, qid_type, filtered, decoder)
     blocks, shards = grid_size(n_q, n_p, default_parallelism(spark))
-    p_keyed = products.withColumn("shard", F.pmod(F.xxhash64("product_id"), F.lit(shards)).cast("int"))
+    if cell_col is None:
+        p_keyed = products.withColumn("shard", F.pmod(F.xxhash64("product_id"), F.lit(shards)).cast("int"))
+        visited = F.sequence(F.lit(0), F.lit(shards - 1))
+    else:
+        # A cell too large for one task is dealt in parts; a query visits all of them.
+        largest = products.groupBy(cell_col).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
+        parts = math.ceil(largest / MAX_CELL_PRODUCTS)
+
+        def shard_of(cell: Column, part: Column) -> Column:
+            return F.pmod(cell.cast("int") + part * F.lit(7919), F.lit(shards)).cast("int")
+
+        p_keyed = products.withColumn("shard", shard_of(F.col(cell_col), F.pmod(F.xxhash64("product_id"), F.lit(parts))))
+        visited = F.array_distinct(F.flatten(F.transform(F.col(probe_col), lambda c: F.transform(
+            F.sequence(F.lit(0), F.lit(parts - 1)), lambda part: shard_of(c, part)))))
     p_keyed = p_keyed.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     q_keyed = queries.withColumn("block", F.pmod(F.xxhash64(F.col(qid).cast("string")), F.lit(blocks)).cast("int"))
-    q_keyed = q_keyed.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    keys = ["block", "shard"]
-    if cell_col is not None:
-        q_keyed = q_keyed.withColumn(cell_col, F.explode(F.col(probe_col)))
-        keys.append(cell_col)
-    kernel = _make_kernel(k, qid, filtered, decoder)
+    q_keyed = q_keyed.withColumn("shard", F.explode(visited))
+    kernel = _make_kernel(k, qid, filtered, decoder, cell_col, probe_col)
     schema = f"{qid} {qid_type}, product_id string, score double"
-    return q_keyed.groupBy(*keys).cogroup(p_keyed.groupBy(*keys)).applyInPandas(kernel, schema)
+    return q_keyed.groupBy("block", "shard").cogroup(p_keyed.groupBy("block", "shard")).applyInPandas(kernel, schema)
 
 
 def vector_search(
@@ -258,10 +223,9 @@ def vector_search(
     decoder: Decoder | None = None,
     cell_col: str | None = None,
     probe_col: str | None = None,
-    strategy: str = "auto",
 ) -> DataFrame:
     """Top-k nearest products per query: (qid, rank, product_id, score)."""
-    cands = knn_candidates(queries, products, k, qid, qid_type, filtered, decoder, cell_col, probe_col, strategy)
+    cands = knn_candidates(queries, products, k, qid, qid_type, filtered, decoder, cell_col, probe_col)
     return top_k(cands, qid, k, ascending=True).select(qid, "rank", "product_id", "score")
 
 

@@ -28,13 +28,22 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file; fails if it already exists."""
+    """Create a small file; fails if it already exists.
+
+    The file gets its name only once it is whole, so a stop while writing
+    leaves nothing a reader would take for it.
+    """
     fs, p = _fs(spark, path)
-    out = fs.create(p, False)
+    if fs.exists(p):
+        raise FileExistsError(path)
+    part = p.suffix(f".{uuid.uuid4().hex[:8]}.part")
+    out = fs.create(part, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if not fs.rename(part, p):
+        raise OSError(f"could not name {path}")
 
 
 def read_text(spark: SparkSession, path: str) -> str:

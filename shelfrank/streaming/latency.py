@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.session import start_on_disk_state
-from shelfrank.sources.storage import exists, list_names
+from shelfrank.sources.storage import commit_table, latest_commit, read_committed
 
 SKETCH_ACCURACY = 10_000
 
@@ -46,8 +46,9 @@ def stream_latency_report(spark: SparkSession, log_path: str, sink: str, checkpo
                           files_per_trigger: int = 1) -> DataFrame:
     """Run the log through the streaming report; returns the final table.
 
-    Each micro-batch writes the complete (small) report under its batch id;
-    the newest batch folder is the current report.
+    Each micro-batch commits the complete (small) report with its batch id.
+    A batch replayed after a stop writes a fresh folder, or nothing if its
+    report was committed.
     """
     schema = spark.read.parquet(log_path).schema
     events = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(stream_source_path(log_path))
@@ -56,13 +57,11 @@ def stream_latency_report(spark: SparkSession, log_path: str, sink: str, checkpo
         F.col("pct")[0].alias("p50"), F.col("pct")[1].alias("p95"), F.col("pct")[2].alias("p99"), "max_ms")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        target = f"{sink}/batch={batch_id:012d}"
-        if exists(batch.sparkSession, f"{target}/_SUCCESS"):
-            return
-        batch.write.mode("errorifexists").parquet(target)
+        done = latest_commit(batch.sparkSession, sink)
+        if done is None or done["batch_id"] < batch_id:
+            commit_table(batch, sink, info={"batch_id": batch_id})
 
     q = start_on_disk_state(spark, report.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
                             .foreachBatch(write).trigger(availableNow=True))
     q.awaitTermination()
-    batches = [n for n in list_names(spark, sink) if n.startswith("batch=")]
-    return spark.read.parquet(f"{sink}/{batches[-1]}")
+    return read_committed(spark, sink)

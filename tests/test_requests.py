@@ -42,3 +42,11 @@ def test_clean_query(spark):
     assert got == ["Sofbed 2 seat", "", ""]
     twice = df.select(clean_query(clean_query(F.coalesce("q", F.lit(""))))).collect()
     assert [r[0] for r in twice] == got
+
+
+def test_a_rating_floor_that_is_no_number_is_no_floor(spark):
+    from shelfrank.operators.requests import with_filter_columns
+
+    rows = spark.createDataFrame([(1, "sofa", "", "", "nan", "", "")],
+                                 "request_id long, query string, strategy string, class string, min_rating string, min_reviews string, k string")
+    assert with_filter_columns(normalize_requests(rows)).first()["f_min_rating"] == 0.0

@@ -2,12 +2,33 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from shelfrank import jobs
 from shelfrank.operators import ann
-from shelfrank.operators.vector_search import product_side, vector_search
+from shelfrank.operators.vector_search import knn_candidates, product_side, vector_search
+
+
+def _plain(queries, products, k, passes=lambda q, p: True):
+    """Every query against every product in plain Python: first ``k`` by rounded distance and id."""
+    products, out = products.collect(), []
+    mat = np.array([p["pvec"] for p in products], float)
+    mat /= np.linalg.norm(mat, axis=1, keepdims=True)
+    for q in queries.collect():
+        if q["qvec"] is None or not any(q["qvec"]):
+            continue
+        dist = 1 - mat @ (np.array(q["qvec"], float) / np.linalg.norm(q["qvec"]))
+        hits = sorted((round(d, 9), p["product_id"]) for d, p in zip(dist.tolist(), products, strict=True) if passes(q, p))
+        out += [(q["query_id"], rank, pid, d) for rank, (d, pid) in enumerate(hits[:k], 1)]
+    return sorted(out)
+
+
+def _same(df, plain):
+    got = _rows(df)
+    assert [r[:3] for r in got] == [r[:3] for r in plain]
+    assert [r[3] for r in got] == pytest.approx([r[3] for r in plain], abs=2e-9)
 
 
 @pytest.fixture(scope="module")
@@ -70,14 +91,27 @@ def test_ties_zero_vectors_and_string_ids(spark):
     assert got[2]["score"] == pytest.approx(1.0)
 
 
-def test_broadcast_and_grid_paths_agree(small):
+def test_exact_search_equals_a_plain_scan(small):
+    products, queries, exact = small
+    _same(exact, _plain(queries, products, 10))
+
+
+def test_cells_too_large_for_a_task_are_split(small, monkeypatch):
     products, queries, exact = small
-    grid = vector_search(queries, products, k=10, strategy="grid")
-    scan = vector_search(queries, products.repartition(5), k=10, strategy="broadcast")
-    assert _rows(grid) == _rows(scan) == _rows(exact)
+    monkeypatch.setattr("shelfrank.operators.vector_search.MAX_CELL_PRODUCTS", 40)
+    idx = ann.build_ann_index(products, n_cells=3)
+    assert _rows(ann.ann_search(queries, idx, k=10, n_probe=3)) == _rows(exact)
+
+
+def test_approximate_search_gives_no_more_candidates_than_exact(small):
+    products, queries, _ = small
+    idx = ann.build_ann_index(products)
+    probing = ann.with_probes(queries, idx.centroids, ann.default_probes(idx.n_cells))
+    near = knn_candidates(probing, idx.cells, 10, cell_col="cell", probe_col="probes").count()
+    assert near <= 1.05 * knn_candidates(queries, products, 10).count()
 
 
-def test_filtered_paths_agree(spark, data_root):
+def test_filtered_search_equals_a_plain_scan(spark, data_root):
     from shelfrank.operators.vector_search import vector_search_per_row_k
 
     base = f"{data_root}/odd"
@@ -88,14 +122,13 @@ def test_filtered_paths_agree(spark, data_root):
         F.when(F.col("query_id").endswith("2"), F.lit(4.0)).otherwise(F.lit(0.0)).alias("f_min_rating"),
         F.when(F.col("query_id").endswith("3"), F.lit(5)).otherwise(F.lit(0)).cast("bigint").alias("f_min_reviews"),
         (F.length("query_id") % 3 + 3).alias("k"))
-    from shelfrank.operators.vector_search import knn_candidates
+    found = vector_search(q, prods, k=5, filtered=True)
 
-    a = knn_candidates(q, prods, 5, filtered=True, strategy="grid")
-    b = knn_candidates(q, prods, 5, filtered=True, strategy="broadcast")
-    from shelfrank.operators.ranking import top_k
+    def passes(q, p):
+        return ((q["f_class"] is None or p["class_key"] == q["f_class"])
+                and (q["f_min_rating"] <= 0 or (p["average_rating"] or 0) >= q["f_min_rating"])
+                and (q["f_min_reviews"] <= 0 or (p["review_count"] or 0) >= q["f_min_reviews"]))
 
-    ra = top_k(a, "query_id", 5, ascending=True)
-    rb = top_k(b, "query_id", 5, ascending=True)
-    assert _rows(ra) == _rows(rb)
+    _same(found, _plain(q, prods, 5, passes))
     assert _rows(vector_search_per_row_k(q, prods, 5, "query_id", "string")) == _rows(
-        ra.join(q.select("query_id", "k"), "query_id").where("rank <= k").drop("k"))
+        found.join(q.select("query_id", "k"), "query_id").where("rank <= k").drop("k"))
