@@ -22,12 +22,12 @@ from shelfrank.operators import display, embedding, fusion, index_build, metrics
 from shelfrank.operators.requests import normalize_requests
 from shelfrank.operators.text_index import build_text_index, text_search
 from shelfrank.operators.vector_search import product_side, vector_search
-from shelfrank.plans import reports, study
+from shelfrank.plans import monitoring, reports, stored_index, study
 from shelfrank.plans import search as search_plan
 from shelfrank.session import broadcast_if_small, cut_lineage, new_work_dir
 from shelfrank.sources import catalog_files as files
 from shelfrank.sources import storage
-from shelfrank.sources.tables import read_products, read_table, table_path
+from shelfrank.sources.tables import read_products, read_table, spread, table_path
 from shelfrank.streaming import feed as feed_ops
 from shelfrank.streaming import latency as latency_stream
 
@@ -175,16 +175,37 @@ def sample_products_by_rank_job(spark: SparkSession, base: str) -> DataFrame:
 
 def build_full_dataset_job(spark: SparkSession, base: str) -> DataFrame:
     """Every product and judged query; judgments restricted to both."""
-    root = new_work_dir(spark, "full")
-    catalog = load_catalog(spark, base)
-    queries = load_queries(spark, base)
-    kept = load_judgments(spark, base).join(catalog.select("product_id").distinct(), "product_id", "left_semi") \
-        .join(queries.select("query_id"), "query_id", "left_semi")
+    _, _, kept = full_dataset(load_catalog(spark, base), load_queries(spark, base), load_judgments(spark, base), new_work_dir(spark, "full"))
+    return kept.select("id", "query_id", "product_id", "grade")
+
+
+def full_dataset(catalog: DataFrame, queries: DataFrame, judgments: DataFrame, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Products, judged queries and their judgments, written below ``root`` and read from there."""
+    spark = catalog.sparkSession
     storage.commit_table(catalog, f"{root}/products")
+    products = storage.read_committed(spark, f"{root}/products")
+    kept = judgments.join(products.select("product_id").distinct(), "product_id", "left_semi").join(
+        queries.select("query_id"), "query_id", "left_semi")
     storage.commit_table(kept, f"{root}/judgments")
     kept = storage.read_committed(spark, f"{root}/judgments")
     storage.commit_table(queries.join(kept.select("query_id").distinct(), "query_id", "left_semi"), f"{root}/queries")
-    return kept.select("id", "query_id", "product_id", "grade")
+    return products, storage.read_committed(spark, f"{root}/queries"), kept
+
+
+def import_raw_files(spark: SparkSession, products: str, queries: str, labels: str) -> DataFrame:
+    """The full data set from the paths of the three raw tab-separated files.
+
+    Writes the three tables and returns their rows as ``kind, query_id,
+    product_id, grade, text``.
+    """
+    catalog, judged, kept = full_dataset(
+        cat.prepare_catalog(files.read_products_tsv(spark, products)), cat.prepare_queries(files.read_queries_tsv(spark, queries)),
+        cat.prepare_judgments(files.read_labels_tsv(spark, labels)), new_work_dir(spark, "import"))
+    rows = [catalog.select(F.lit("product").alias("kind"), "product_id", F.col("search_text").alias("text")),
+            judged.select(F.lit("query").alias("kind"), "query_id", F.col("query").alias("text")),
+            kept.select(F.lit("judgment").alias("kind"), "query_id", "product_id", "grade")]
+    out = rows[0].unionByName(rows[1], allowMissingColumns=True).unionByName(rows[2], allowMissingColumns=True)
+    return out.select("kind", "query_id", "product_id", "grade", "text")
 
 
 # ---------------------------------------------------------------- files
@@ -229,6 +250,16 @@ def embed_catalog_job(spark: SparkSession, base: str) -> DataFrame:
     return out
 
 
+def embed_catalog_model_job(spark: SparkSession, base: str) -> DataFrame:
+    """Vectors of every indexed product and prepared query from the sentence model in ``sentence_model``."""
+    encoder = embedding.OnnxSentenceEncoder.from_table(read_table(spark, base, "sentence_model"))
+    texts = load_index(spark, base, ["search_text"]).select(F.lit("product").alias("kind"), F.col("product_id").alias("id"), F.col("search_text").alias("text"))
+    texts = texts.unionByName(load_queries(spark, base).select(F.lit("query").alias("kind"), F.col("query_id").alias("id"), F.col("query").alias("text")))
+    table = f"{new_work_dir(spark, 'model-vectors')}/vectors"
+    storage.commit_table(spread(texts).select("kind", "id", encoder.column(F.col("text")).alias("embedding")), table, info={"model": encoder.name})
+    return storage.read_committed(spark, table)
+
+
 def _cache_table(spark: SparkSession, base: str, root: str) -> str:
     """A cache table seeded from the given cache rows, appendable under ``root``."""
     table = f"{root}/embedding_cache"
@@ -362,6 +393,31 @@ def ann_search_job(spark: SparkSession, base: str) -> DataFrame:
     return ann.ann_search(query_vectors(load_queries(spark, base)), idx, k=10)
 
 
+def ann_search_calibrated_job(spark: SparkSession, base: str, target: float = 0.95) -> DataFrame:
+    """Approximate top 10 on two indexes, each probing the fewest cells that reach the ``target`` recall.
+
+    One index holds the hashed vectors, one those of the sentence model. Each
+    is written with its probe count and the recall it reached.
+    """
+    root = new_work_dir(spark, "calibrated")
+    model = embed_catalog_model_job(spark, base)
+    sides = {
+        "hashed": (load_index(spark, base, ["embedding"]), query_vectors(load_queries(spark, base))),
+        "model": (model.where("kind = 'product'").select(F.col("id").alias("product_id"), "embedding"),
+                  model.where("kind = 'query' and embedding is not null").select(F.col("id").alias("query_id"), F.col("embedding").alias("qvec"))),
+    }
+    found = []
+    for name, (products, queries) in sides.items():
+        queries = cut_lineage(queries)
+        index = ann.build_ann_index(cut_lineage(product_side(products)))
+        n_probe, recall = ann.calibrate_probes(queries, index, target)
+        storage.commit_table(index.cells, f"{root}/{name}", info={
+            "n_probe": n_probe, "recall": recall, "n_cells": index.n_cells, "centroids": index.centroids.tolist()})
+        found.append(ann.ann_search(queries, index, k=10, n_probe=n_probe).select(
+            F.lit(name).alias("index_name"), *HIT_COLUMNS, F.lit(n_probe).alias("n_probe")))
+    return found[0].unionByName(found[1]).select("index_name", "query_id", "rank", "product_id", "score", "n_probe")
+
+
 def ann_recall_sweep_job(spark: SparkSession, base: str) -> DataFrame:
     """Recall at 10 of approximate search against exact search, per probe count."""
     products = cut_lineage(product_side(load_index(spark, base, ["embedding"])))
@@ -453,6 +509,14 @@ def search_job(spark: SparkSession, base: str) -> DataFrame:
     return search_plan.search(read_table(spark, base, "search_requests"), index, ti)
 
 
+def search_stored_index_job(spark: SparkSession, base: str) -> DataFrame:
+    """Store the index, then answer the requests from it with linear fusion."""
+    folder = new_work_dir(spark, "stored-index")
+    stored_index.store_index(spark, folder, lambda: load_index(spark, base, [*FILTER_COLUMNS, "search_text", "embedding"]))
+    hits = stored_index.search_stored(spark, folder, read_table(spark, base, "search_requests"), search_plan.SearchConfig(fusion="linear"))
+    return hits.select("request_id", "rank", "product_id", "score", "label", "k", "filtered")
+
+
 def search_results_page_job(spark: SparkSession, base: str) -> DataFrame:
     index = cut_lineage(load_index(spark, base))
     ti = build_text_index(index)
@@ -509,6 +573,12 @@ def judged_at_k_job(spark: SparkSession, base: str) -> DataFrame:
     return metrics.judged_at_k(load_runs(spark, base), load_qrels(spark, base))
 
 
+def judgment_pool_job(spark: SparkSession, base: str) -> DataFrame:
+    """Hits that still need a human judgment."""
+    return metrics.judgment_pool(load_runs(spark, base), load_qrels(spark, base), load_queries(spark, base),
+                                 load_index(spark, base, ["product_name"]))
+
+
 def per_query_metrics_job(spark: SparkSession, base: str) -> DataFrame:
     return metrics.per_query_metrics(load_runs(spark, base), load_qrels(spark, base), load_queries(spark, base))
 
@@ -661,6 +731,30 @@ def merge_catalog_updates_job(spark: SparkSession, base: str) -> DataFrame:
     return storage.read_committed(spark, table).select(*feed_ops.MERGED_COLUMNS)
 
 
+def monitor_search_job(spark: SparkSession, base: str) -> DataFrame:
+    """Index size, indexing failures, requests, errors and latencies of each day."""
+    return monitoring.daily_series(load_index(spark, base, ["search_text"]), read_table(spark, base, "product_feed"),
+                                   read_table(spark, base, "query_log"))
+
+
+def evaluate_after_updates_job(spark: SparkSession, base: str) -> DataFrame:
+    """Ranking quality of each query before and after the change feed; the means are written next to it."""
+    root = new_work_dir(spark, "drift")
+    queries, vectors = load_queries(spark, base), cut_lineage(query_vectors(load_queries(spark, base)))
+
+    def hits(index: DataFrame) -> DataFrame:
+        text = text_search(build_text_index(index), queries, k=fusion.RRF_WINDOW)
+        return cut_lineage(fusion.hybrid_rrf(text, vector_search(vectors, product_side(index), k=fusion.RRF_WINDOW), k=10))
+
+    before = cut_lineage(load_index(spark, base))
+    after = cut_lineage(feed_ops.merge_updates(before, read_table(spark, base, "product_feed")))
+    drift = monitoring.drift_after_updates(queries, load_qrels(spark, base), hits(before), hits(after), after)
+    storage.commit_table(drift, f"{root}/per_query")
+    drift = storage.read_committed(spark, f"{root}/per_query")
+    storage.commit_table(monitoring.drift_summary(drift), f"{root}/means")
+    return drift
+
+
 def stream_index_job(spark: SparkSession, base: str) -> DataFrame:
     root = new_work_dir(spark, "stream-index")
     return feed_ops.stream_index(spark, table_path(base, "product_feed"), f"{root}/index", f"{root}/checkpoint")

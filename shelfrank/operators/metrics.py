@@ -109,6 +109,20 @@ def judged_at_k(runs: DataFrame, qrels: DataFrame, k: int = NDCG_K) -> DataFrame
     return per.select("run_id", "query_id", "judged", "hits")
 
 
+def judgment_pool(runs: DataFrame, qrels: DataFrame, queries: DataFrame, products: DataFrame, k: int = NDCG_K) -> DataFrame:
+    """Products without a judgment among the first ``k`` of any run: what judges should see next.
+
+    Only pairs of a known query (``query_id, query``) and a known product
+    (``product_id, product_name``) can be judged; others are left out. Counts
+    the runs that rank a pair so high, and gives its best position.
+    """
+    pairs = positions(runs, k).groupBy("query_id", "product_id").agg(
+        F.count_distinct("run_id").alias("runs"), F.min("pos").cast("int").alias("best_position"))
+    unjudged = pairs.join(qrels.select("query_id", "product_id"), ["query_id", "product_id"], "left_anti")
+    return unjudged.join(queries, "query_id").join(products, "product_id").select(
+        "query_id", "product_id", "query", "product_name", "runs", "best_position")
+
+
 def per_query_metrics(runs: DataFrame, qrels: DataFrame, queries: DataFrame, ids: list[str] | None = None) -> DataFrame:
     """Every (run, prepared query) pair; a query a run did not answer scores 0.
 

@@ -64,8 +64,8 @@ def grid_size(n_queries: int, n_products: int, parallelism: int) -> tuple[int, i
     return blocks, shards
 
 
-def _local_topk(dist: np.ndarray, prank: np.ndarray, k: int):
-    """Row-wise top k of a distance matrix with the (rounded, id) tie rule."""
+def _local_topk(dist: np.ndarray, prank: np.ndarray, depths: np.ndarray):
+    """The best ``depths[i]`` of each row of a distance matrix with the (rounded, id) tie rule."""
     out_rows, out_cols = [], []
     rounded = np.round(dist, 9)
     for i in range(dist.shape[0]):
@@ -74,7 +74,7 @@ def _local_topk(dist: np.ndarray, prank: np.ndarray, k: int):
         n_ok = int(finite.sum())
         if n_ok == 0:
             continue
-        kk = min(k, n_ok)
+        kk = min(int(depths[i]), n_ok)
         kth = np.partition(r, kk - 1)[kk - 1]
         cand = np.nonzero(r <= kth + 2e-9)[0]
         order = np.lexsort((prank[cand], r[cand]))[: max(kk, 0)]
@@ -101,7 +101,7 @@ def _probed_distances(qmat: np.ndarray, pmat: np.ndarray, visits: np.ndarray, bo
     return dist
 
 
-def _make_kernel(k: int, qid: str, filtered: bool, decoder: Decoder | None, cell_col: str | None = None,
+def _make_kernel(k: int | str, qid: str, filtered: bool, decoder: Decoder | None, cell_col: str | None = None,
                  probe_col: str | None = None):
     def kernel(qdf: pd.DataFrame, pdf: pd.DataFrame) -> pd.DataFrame:
         empty = pd.DataFrame({qid: pd.Series([], dtype=object), "product_id": pd.Series([], dtype=object),
@@ -133,6 +133,7 @@ def _make_kernel(k: int, qid: str, filtered: bool, decoder: Decoder | None, cell
             f_cls = qdf["f_class"].to_numpy(dtype=object)
             f_rat = qdf["f_min_rating"].to_numpy(dtype=np.float64)
             f_rev = qdf["f_min_reviews"].to_numpy(dtype=np.float64)
+        depths = qdf[k].to_numpy() if isinstance(k, str) else np.full(len(qids), k)
         step = max(1, SCORE_CHUNK // max(1, len(pids)))
         parts = []
         for s in range(0, len(qids), step):
@@ -152,7 +153,7 @@ def _make_kernel(k: int, qid: str, filtered: bool, decoder: Decoder | None, cell
                     if f_rev[i] > 0:
                         row &= p_rev >= f_rev[i]
                 dist = np.where(ok, dist, np.inf)
-            rows, cols = _local_topk(dist, prank, k)
+            rows, cols = _local_topk(dist, prank, depths[s:e])
             if len(rows):
                 parts.append(pd.DataFrame({qid: qids[rows + s], "product_id": pids[cols],
                                            "score": dist[rows, cols]}))
@@ -169,7 +170,7 @@ def usable_products(products: DataFrame, vec_col: str = "embedding") -> DataFram
 def knn_candidates(
     queries: DataFrame,
     products: DataFrame,
-    k: int,
+    k: int | str,
     qid: str = "query_id",
     qid_type: str = "string",
     filtered: bool = False,
@@ -182,7 +183,8 @@ def knn_candidates(
     ``queries`` has ``qid`` and ``qvec``; ``products`` has ``product_id`` and
     ``pvec`` (or ``codes``, ``lo``, ``hi`` with a decoder). With ``filtered``
     both sides carry the catalog-filter columns. With ``cell_col`` products
-    carry their cell and queries a ``probe_col`` array of cells to visit.
+    carry their cell and queries a ``probe_col`` array of cells to visit. ``k``
+    may name a column that holds each query's own.
     """
     spark = queries.sparkSession
     ship_package(spark)
@@ -233,7 +235,7 @@ def vector_search_per_row_k(
     queries: DataFrame, products: DataFrame, k_max: int, qid: str, qid_type: str, filtered: bool = True
 ) -> DataFrame:
     """Vector search where each query row carries its own ``k``."""
-    cands = knn_candidates(queries, products, k_max, qid, qid_type, filtered)
+    cands = knn_candidates(queries, products, "k", qid, qid_type, filtered)
     cands = cands.join(queries.select(qid, "k"), qid)
     return top_k_per_row(cands, qid, "k", k_max, ascending=True).select(qid, "rank", "product_id", "score")
 
