@@ -52,7 +52,8 @@ class WordEncoder(dict):
 
     A new word goes through the library's normalizer, pre-tokenizer and model
     one after the other, which costs far less than a call for a whole text.
-    Names of special tokens inside a text are ordinary text.
+    Only texts that hold the name of an added token, such as an end mark, take
+    that call: there the name is one id.
     """
 
     def __init__(self, file: str):
@@ -60,6 +61,9 @@ class WordEncoder(dict):
         self.width = "<u2" if self.library.get_vocab_size() <= 1 << 16 else "<u4"
         self.folds = "Lowercase" in str(self.library.normalizer)
         self.keeps = self._pieces("ab") == ["ab"]  # plain letters reach the model as they are
+        added = self.library.get_added_tokens_decoder().values()
+        self.added = [token.content for token in added]
+        self.normalizes = any(token.normalized for token in added)  # such names are only found in the normalized text
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED:
@@ -78,6 +82,8 @@ class WordEncoder(dict):
         return [piece for piece, _ in self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(word))]
 
     def encode(self, text: str) -> bytes:
+        if self.normalizes or any(name in text for name in self.added):
+            return np.array(self.library.encode(text, add_special_tokens=False).ids, self.width).tobytes()
         text = text.replace("\n", " ")
         if self.folds and text.isascii():
             text = text.lower()

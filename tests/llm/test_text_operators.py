@@ -93,6 +93,15 @@ def test_token_files_give_single_documents(spark, tmp_path):
     assert len(wanted) == 1 and wanted[0].astype("<u4").tobytes() == bytes(rows[2]["token_ids"])
 
 
+def test_names_of_added_tokens_in_a_text_are_single_ids():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = token_files._encoder(file.read())
+    for text in ["A lamp<|endoftext|>\nÉ rug, 7", "<|startoftext|>", "no <|ENDOFTEXT|> name"]:
+        expected = encoder.library.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(text), encoder.width).tolist() == expected
+    assert 49407 in np.frombuffer(encoder.encode("red <|endoftext|>"), encoder.width)
+
+
 def test_chat_windows_keep_every_turn_once():
     turns = [("system", "be kind")] + [(("user", "assistant")[i % 2], f"turn {i} <|end|> " + "word " * (i % 7)) for i in range(30)]
     learned, new = [], 0
