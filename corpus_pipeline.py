@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.llm.byte_pairs import encoding_report
+from shelfrank.llm.byte_pairs import encode_and_check
 from shelfrank.llm.decontaminate import remove_passages
 from shelfrank.llm.language import keep_known
 from shelfrank.llm.near_copies import keep_one_of_each
@@ -38,8 +38,8 @@ def decontamination(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def tokenisation(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Encode the texts to token ids, and check them by decoding."""
-    return encoding_report(spark, docs)
+    """Encode the texts to token ids, and compare what they decode to with the texts."""
+    return encode_and_check(spark, docs)
 
 
 STAGES = [

@@ -117,7 +117,7 @@ def _encoded_chunks(held):
         encoder = _encoder(held.value)
         ids = encoder.encode_pieces(text, ends)
         encoder.clear()
-        return pd.DataFrame({"doc_id": [rows["doc_id"].iloc[0]] * copies, "token_ids": [ids] * copies})
+        return pd.DataFrame({"doc_id": [rows["doc_id"].iloc[0]] * copies, "token_ids": [ids] * copies, "text_key": [rows["text_key"].iloc[0]] * copies})
 
     return encoded
 
@@ -137,7 +137,10 @@ def _vocabulary(spark: SparkSession, ranks_path: str):
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, ranks_path: str) -> DataFrame:
-    """``doc_id, token_ids`` for every row of ``docs(doc_id, text)``; null and empty texts have no ids."""
+    """``doc_id, token_ids, text_key`` for every row of ``docs(doc_id, text)``; null and empty texts have no ids.
+
+    ``text_key`` is Spark's 64-bit hash of the text as it came in.
+    """
     held = _vocabulary(spark, ranks_path)
     docs = docs.select(docs["doc_id"].alias("doc_id"), docs["text"].alias("text"))
 
@@ -149,7 +152,7 @@ def encode_texts(spark: SparkSession, docs: DataFrame, ranks_path: str) -> DataF
         encoder.clear()  # workers outlive their tasks, idle ones too
 
     length = F.coalesce(F.length("text"), F.lit(0))
-    short = docs.where(length <= CHUNK_CHARS).select("doc_id", encoded(F.col("text")).alias("token_ids"))
+    short = docs.where(length <= CHUNK_CHARS).select("doc_id", encoded(F.col("text")).alias("token_ids"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"))
     last = F.floor((F.length("text") - 1) / CHUNK_CHARS).cast("int")
     chunks = docs.where(length > CHUNK_CHARS).select(
         "doc_id", "text", F.xxhash64("text").alias("text_key"), last.alias("last"), F.explode(F.sequence(F.lit(0), last)).alias("chunk"))
@@ -158,7 +161,7 @@ def encode_texts(spark: SparkSession, docs: DataFrame, ranks_path: str) -> DataF
     spread = parts.repartition("doc_id", "text_key", "chunk")
     cut = spread.select("doc_id", "text_key", "chunk", "part", _ends_column(F.col("part"), F.col("chunk") == F.col("last")).alias("ends"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    long = cut.groupBy("doc_id", "text_key").applyInPandas(_encoded_chunks(held), f"doc_id {kind}, token_ids binary")
+    long = cut.groupBy("doc_id", "text_key").applyInPandas(_encoded_chunks(held), f"doc_id {kind}, token_ids binary, text_key long")
     return short.unionByName(long)
 
 
@@ -174,16 +177,32 @@ def decoded_column(spark: SparkSession, token_ids: Column, ranks_path: str) -> C
     return decoded(token_ids)
 
 
-def encoding_report(spark: SparkSession, docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
-    """Token count and digests of ids and decoded bytes of every text.
+def default_ranks_path() -> str:
+    """The byte-level vocabulary in the folder that the environment variable ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
+def default_encoder() -> Encoder:
+    with open(default_ranks_path(), "rb") as file:
+        return _encoder(file.read())
 
-    ``ranks_path`` defaults to the byte-level vocabulary in the folder that the
-    environment variable ``TOKENIZER_DIR`` names.
+
+def encode_and_check(spark: SparkSession, docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
+    """``doc_id, token_ids, n_tokens, ids_sha256, decoded_sha256, is_exact`` of every text.
+
+    ``is_exact`` says whether the ids decode to the bytes of the text, which is
+    compared by hash.
     """
-    path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    path = ranks_path or default_ranks_path()
     ids = F.col("token_ids")
-    return encode_texts(spark, docs, path).select("doc_id", ids, decoded_column(spark, ids, path).alias("decoded")).select(
-        "doc_id", (F.octet_length(ids) / 4).cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    return encode_texts(spark, docs, path).select("doc_id", ids, "text_key", decoded_column(spark, ids, path).alias("decoded")).select(
+        "doc_id", ids, (F.octet_length(ids) / 4).cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"), (F.xxhash64("decoded") == F.col("text_key")).alias("is_exact"))
+
+
+def encoding_report(spark: SparkSession, docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
+    """Token count and digests of ids and decoded bytes of every text."""
+    return encode_and_check(spark, docs, ranks_path).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:

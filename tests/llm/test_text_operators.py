@@ -10,6 +10,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from shelfrank.llm import byte_pairs, chat_windows, decontaminate, language, licences, near_copies, quality, text_scores, token_files, url_templates
 from shelfrank.llm.fm_index import FMIndex
 
@@ -102,6 +103,13 @@ def test_names_of_added_tokens_in_a_text_are_single_ids():
     assert 49407 in np.frombuffer(encoder.encode("red <|endoftext|>"), encoder.width)
 
 
+def test_pipeline_returns_token_ids_that_decode_to_the_texts(spark):
+    rows = corpus_pipeline.tokenisation(spark, spark.createDataFrame(ODD, SCHEMA), "").collect()
+    decode = byte_pairs.default_encoder().decode
+    assert sorted(decode(bytes(r["token_ids"])).decode() for r in rows) == sorted(row[1] or "" for row in ODD)
+    assert all(r["is_exact"] and 4 * r["n_tokens"] == len(r["token_ids"]) for r in rows)
+
+
 def test_chat_windows_keep_every_turn_once():
     turns = [("system", "be kind")] + [(("user", "assistant")[i % 2], f"turn {i} <|end|> " + "word " * (i % 7)) for i in range(30)]
     learned, new = [], 0
