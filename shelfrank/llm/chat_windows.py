@@ -1,5 +1,7 @@
 """Chat conversations as training windows of a bounded number of tokens.
 
+Tokens are those of the byte-level vocabulary. A written turn begins and ends
+where pre-tokens do, so the counts of turns add up to that of their window.
 Running sums of the turns' token counts choose windows that begin and end with
 whole turns. Each window repeats the system turn and a limited stretch of the
 turns before it, so the model sees context; only assistant turns that are new
@@ -23,14 +25,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.session import ship_package
+from shelfrank.llm import byte_pairs
 
 BUDGET_TOKENS = 2048
 HISTORY_TOKENS = 256
-#: Tokens the marks of a turn take.
-TURN_TOKENS = 4
 
-_TOKEN = re.compile(r"\w+|[^\w\s]")
 #: What makes a control string after ``<`` or ``[``, in this template and in other common ones.
 _CONTROL = r"(?=\||/?s>|/?INST\]|/?SYS>>)"
 _PLAIN = re.compile(r"([<\[])(\\*)" + _CONTROL)
@@ -46,9 +45,9 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub(r"\1\2", text)
 
 
-def count_tokens(text: str) -> int:
-    """Words and marks, a stand-in for a tokenizer's count."""
-    return len(_TOKEN.findall(text))
+def _written(role: str, text: str) -> tuple[str, str, str]:
+    """A turn's text in three parts; the loss can apply to the middle one."""
+    return f"<|turn|>{escape(role)}<|text|>", escape(text), "<|end|>\n"
 
 
 @dataclass
@@ -63,26 +62,28 @@ class Window:
 def _formatted(repeated: list[tuple[str, str]], new: list[tuple[str, str]]) -> Window:
     parts, size, loss = [], 0, []
     for k, (role, text) in enumerate([*repeated, *new]):
-        head, body = f"<|turn|>{escape(role)}<|text|>", escape(text)
+        head, body, end = _written(role, text)
         if k >= len(repeated) and role == "assistant":
             loss += [size + len(head), size + len(head) + len(body)]
-        parts.append(f"{head}{body}<|end|>\n")
+        parts.append(head + body + end)
         size += len(parts[-1])
     return Window("".join(parts), len(repeated), loss)
 
 
-def budgeted_windows(turns: Iterable[tuple[str, str]], budget: int = BUDGET_TOKENS, history: int = HISTORY_TOKENS) -> Iterator[Window]:
+def budgeted_windows(turns: Iterable[tuple[str, str]], budget: int = BUDGET_TOKENS, history: int = HISTORY_TOKENS,
+                     encoder: byte_pairs.Encoder | None = None) -> Iterator[Window]:
     """Windows of one conversation's (role, text) turns, in order.
 
     Every turn is new in exactly one window. A turn that alone exceeds the
     budget gets a window without history. Only the turns of one window are
-    held at a time.
+    held at a time. ``encoder`` defaults to that of the default vocabulary.
     """
+    encoder = encoder or byte_pairs.default_encoder()
     system: list[tuple[str, str]] = []
     held, sums, new = [], [0], 0  # turns since the repeated history, their running token counts, the first new one
     room, windows = budget, 0
     for k, turn in enumerate(turns):
-        cost = TURN_TOKENS + count_tokens(turn[1])
+        cost = len(encoder.encode("".join(_written(*turn)))) // 4
         if k == 0 and turn[0] == "system":
             system, room = [turn], max(0, budget - cost)
             continue
@@ -105,26 +106,28 @@ def _window(system: list, held: list, new: int, number: int) -> Window:
     return _formatted([], system + held)
 
 
-def format_conversations(conversations: DataFrame, budget: int = BUDGET_TOKENS, history: int = HISTORY_TOKENS) -> DataFrame:
+def format_conversations(conversations: DataFrame, budget: int = BUDGET_TOKENS, history: int = HISTORY_TOKENS, ranks_path: str | None = None) -> DataFrame:
     """``conv_id, window, text, n_repeated, loss`` for all of ``conversations(conv_id, turn, role, text)``.
 
     Turns follow each other by ``turn``, null first, then by role and text, and
     repeated rows are turns of their own. A null role or text is empty. Windows
     of a conversation stay together and in order. Turns are sorted on disk and
-    read as a stream, so a conversation may be longer than memory.
+    read as a stream, so a conversation may be longer than memory. ``ranks_path``
+    names the vocabulary that tokens are counted in.
     """
-    ship_package(conversations.sparkSession)
+    held = byte_pairs._vocabulary(conversations.sparkSession, ranks_path or byte_pairs.default_ranks_path())
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = (row for batch in batches for row in batch.itertuples(index=False, name=None))
-        out, size = [], 0
+        out, size, encoder = [], 0, byte_pairs._encoder(held.value)
         for conv_id, turns in groupby(rows, key=lambda row: row[0]):
-            for k, w in enumerate(budgeted_windows(((role, text) for _, role, text in turns), budget, history)):
+            for k, w in enumerate(budgeted_windows(((role, text) for _, role, text in turns), budget, history, encoder)):
                 out.append((conv_id, k, w.text, w.n_repeated, w.loss))
                 size += len(w.text)
                 if size > 8_000_000:
                     yield pd.DataFrame(out, columns=names)
                     out, size = [], 0
+        encoder.clear()  # workers outlive their tasks
         yield pd.DataFrame(out, columns=names)
 
     names = ["conv_id", "window", "text", "n_repeated", "loss"]

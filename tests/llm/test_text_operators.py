@@ -110,6 +110,14 @@ def test_pipeline_returns_token_ids_that_decode_to_the_texts(spark):
     assert all(r["is_exact"] and 4 * r["n_tokens"] == len(r["token_ids"]) for r in rows)
 
 
+def test_chat_windows_stay_within_the_budget_in_real_tokens():
+    turns = [(("user", "assistant")[i % 2], f"{i} " + "日本語のテキスト" * 6) for i in range(20)]
+    encoder = byte_pairs.default_encoder()
+    windows = list(chat_windows.budgeted_windows(turns, budget=400, history=150))
+    assert len(windows) > 1 and any(w.n_repeated for w in windows)
+    assert all(len(encoder.encode(w.text)) <= 4 * 400 for w in windows)
+
+
 def test_chat_windows_keep_every_turn_once():
     turns = [("system", "be kind")] + [(("user", "assistant")[i % 2], f"turn {i} <|end|> " + "word " * (i % 7)) for i in range(30)]
     learned, new = [], 0
