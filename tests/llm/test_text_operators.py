@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -44,6 +45,20 @@ def test_scores_take_odd_rows(spark):
     assert len(rows) == len(ODD) and all(r["score"] < 0 and r["base_score"] < 0 for r in rows)
 
 
+def test_unrelated_contexts_never_share_counts():
+    rng = random.Random(6)
+    texts = [bytes(rng.choices(range(97, 123), k=300_000)) for _ in range(2)]
+    keys, n = text_scores.count_contexts(texts)
+    seen = Counter(text_scores._LEAD[i:] + t[:i + 1] for t in texts for i in range(5)) + Counter(t[i : i + 6] for t in texts for i in range(len(t) - 5))
+    assert {int(k).to_bytes(6): c for k, c in zip(keys, n.tolist(), strict=True)} == seen and len({k[:5] for k in seen}) > 1 << 16
+    counts = text_scores.ContextCounts(text_scores._of_order(keys, 5), n)
+    (first,) = [k for k in seen if k == texts[0][:6]]
+    after = {k[5]: c for k, c in seen.items() if k[:5] == first[:5]}
+    ones = sum(c for byte, c in after.items() if byte & 32)  # letters share their first two bits
+    odds = counts.odds(text_scores._of_order(np.array([int.from_bytes(first)]), 5))
+    assert odds[2, 0] == pytest.approx(np.log((ones + text_scores.PRIOR) / text_scores.PRIOR))
+
+
 def test_near_copies_split_over_blocks_stay_together(spark):
     words = [f"w{i}" for i in range(60)]
     copies = [(i, " ".join(w if k != i else "other" for k, w in enumerate(words))) for i in range(30)]
