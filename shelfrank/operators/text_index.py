@@ -6,10 +6,12 @@ BM25 weight and the product fields the catalog filters test, so a filter is a
 predicate on the postings scan and scoring is one equi-join on ``term``
 followed by a grouped sum:
 
+* postings are partitioned by product, so all terms of a product lie in one
+  part, and the sum per (query, product) is complete without a shuffle;
 * the query-term side is small and broadcast after a row count, so the
   postings are never shuffled for the join and a hot term stays where it is;
-* ``sum`` per (query, product) combines map-side before its shuffle;
-* the top-k window is bounded per map task by a partial group limit.
+* each part hands on only its best k products of a query (the partial group
+  limit of the top-k window), however many products share a common term.
 
 BM25 follows Robertson and Zaragoza (2009): k1=1.2, b=0.75 and
 idf = ln(1 + (N - df + 0.5) / (df + 0.5)). Corpus statistics always come from
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.text import tokens, utrim
 from shelfrank.operators.ranking import top_k, top_k_per_row
-from shelfrank.session import broadcast_if_small, cut_lineage
+from shelfrank.session import broadcast_if_small, cut_lineage, cut_lineage_in_place, fits_broadcast
 
 K1 = 1.2
 B = 0.75
@@ -43,7 +45,7 @@ class TextIndex:
         return self.postings.select("term", "product_id", "tf", "doc_len", "df")
 
 
-def _doc_tokens(docs: DataFrame, text_col: str) -> DataFrame:
+def document_tokens(docs: DataFrame, text_col: str) -> DataFrame:
     return docs.select(
         "product_id",
         tokens(F.col(text_col)).alias("toks"),
@@ -55,6 +57,23 @@ def _doc_tokens(docs: DataFrame, text_col: str) -> DataFrame:
     )
 
 
+def term_counts(toks: DataFrame) -> DataFrame:
+    """Postings with term frequencies from one row of tokens per product."""
+    fields = ["product_id", "doc_len", "class_key", "average_rating", "review_count"]
+    exploded = toks.withColumn("doc_len", F.size("toks").cast("int")).select(*fields, F.explode("toks").alias("term"))
+    return exploded.groupBy("term", *fields).agg(F.count(F.lit(1)).cast("int").alias("tf"))
+
+
+def with_weights(postings: DataFrame, n_docs: int, avgdl: float) -> DataFrame:
+    """Add document frequencies and BM25 weights to all postings of some terms, written where they lie."""
+    dfs = cut_lineage(postings.groupBy("term").agg(F.count(F.lit(1)).alias("df")))
+    found = postings.join(F.broadcast(dfs), "term") if fits_broadcast(dfs) else postings.join(dfs, "term").repartition("product_id")
+    idf = F.log(F.lit(1.0) + (F.lit(float(n_docs)) - F.col("df") + 0.5) / (F.col("df") + 0.5))
+    norm_len = F.lit(1.0 - B) + F.lit(B) * F.col("doc_len") / F.lit(avgdl if avgdl > 0 else 1.0)
+    weight = idf * F.col("tf") * F.lit(K1 + 1.0) / (F.col("tf") + F.lit(K1) * norm_len)
+    return cut_lineage_in_place(found.withColumn("weight", weight))
+
+
 def build_text_index(docs: DataFrame, text_col: str = "search_text") -> TextIndex:
     """Postings, document frequencies and corpus statistics of ``docs``.
 
@@ -63,30 +82,14 @@ def build_text_index(docs: DataFrame, text_col: str = "search_text") -> TextInde
     """
     # The tokenised documents feed the corpus statistics, the postings and
     # the document frequencies; they are written once so the catalog is read
-    # and prepared once.
-    toks = cut_lineage(_doc_tokens(docs, text_col))
+    # and prepared once. Products are dealt to parts here, while they are one
+    # row each; the checkpoint and all later steps keep them there.
+    toks = cut_lineage_in_place(document_tokens(docs, text_col).repartition("product_id"))
     stats = toks.agg(F.count(F.lit(1)).alias("n"), F.avg(F.size("toks")).alias("avgdl")).first()
     n_docs = int(stats["n"] or 0)
     avgdl = float(stats["avgdl"] or 0.0)
 
-    exploded = toks.select(
-        "product_id",
-        F.size("toks").cast("int").alias("doc_len"),
-        "class_key",
-        "average_rating",
-        "review_count",
-        F.explode("toks").alias("term"),
-    )
-    tf = exploded.groupBy("term", "product_id", "doc_len", "class_key", "average_rating", "review_count").agg(
-        F.count(F.lit(1)).cast("int").alias("tf")
-    )
-    dfs = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    postings = tf.join(broadcast_if_small(dfs), "term")
-    idf = F.log(F.lit(1.0) + (F.lit(float(n_docs)) - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    norm_len = F.lit(1.0 - B) + F.lit(B) * F.col("doc_len") / F.lit(avgdl if avgdl > 0 else 1.0)
-    weight = idf * F.col("tf") * F.lit(K1 + 1.0) / (F.col("tf") + F.lit(K1) * norm_len)
-    postings = cut_lineage(postings.withColumn("weight", weight))
-    return TextIndex(postings=postings, n_docs=n_docs, avgdl=avgdl)
+    return TextIndex(postings=with_weights(term_counts(toks), n_docs, avgdl), n_docs=n_docs, avgdl=avgdl)
 
 
 def query_terms(queries: DataFrame, qid: str = "query_id", text_col: str = "query", extra: list[str] | None = None) -> DataFrame:

@@ -77,6 +77,22 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def cut_lineage_in_place(df: DataFrame) -> DataFrame:
+    """Like `cut_lineage`, but the result still knows the columns its rows are partitioned by.
+
+    Later groupings by those columns need no shuffle. Adaptive execution hides
+    the partitioning of what it plans, so it is off while this one step is
+    planned and run.
+    """
+    conf, key = df.sparkSession.conf, "spark.sql.adaptive.enabled"
+    before = conf.get(key)
+    conf.set(key, "false")
+    try:
+        return cut_lineage(df)
+    finally:
+        conf.set(key, before)
+
+
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
     """Whether ``df`` stays under both bounds, measured in one bounded pass.
 
@@ -131,6 +147,10 @@ def default_parallelism(spark: SparkSession) -> int:
         return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+#: Rows go to Python in batches of about this many bytes: both sides hold a
+#: batch several times over, in every worker.
+PYTHON_BATCH_BYTES = 4 * 1024 * 1024
+
 _SHIPPED: set[int] = set()
 
 
@@ -140,8 +160,10 @@ def ship_package(spark: SparkSession) -> None:
     Steps that run Python on executors (pandas functions, grouped maps) call
     this first. The package is zipped in memory, written once under the
     shared checkpoint folder and added to the context's Python path; a
-    cluster that already installs the package is unaffected.
+    cluster that already installs the package is unaffected. Also bounds the
+    batches these steps read.
     """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(PYTHON_BATCH_BYTES))
     import hashlib
     import io
     import os

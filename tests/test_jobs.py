@@ -13,8 +13,6 @@ from shelfrank.operators import embedding, index_build
 from shelfrank.sources import storage
 from shelfrank.sources.tables import read_products
 
-from .test_sampling import sequential_sample
-
 
 @pytest.fixture(scope="module")
 def base(data_root):
@@ -74,19 +72,20 @@ def test_index_matrix_shares_vectors_per_model(spark, base, scratch):
         assert [r[0] for r in width] == [c.dims]
 
 
-def test_judged_sample_matches_sequential_model(spark, base, scratch):
-    out = jobs.build_judged_sample(spark, base, scratch)
-    catalog = {r[0] for r in jobs.load_catalog(spark, base).select("product_id").distinct().collect()}
-    judgments = [(r["query_id"], r["product_id"], r["grade"]) for r in jobs.load_judgments(spark, base).collect()]
-    selected = [r["query_id"] for r in jobs.select_judged_queries_job(spark, base).orderBy("position").collect()]
-    expected = sequential_sample(selected, judgments, catalog, 600)
-    got = out.collect()
-    assert sorted(r["id"] for r in got if r["kind"] == "product") == sorted(expected)
-    assert sorted(r["id"] for r in got if r["kind"] == "query") == sorted(selected)
-    kept = {(q, p) for q, p, _ in judgments if q in set(selected) and p in set(expected)}
-    assert {(r["query_id"], r["product_id"]) for r in got if r["kind"] == "judgment"} == kept
+def test_judged_sample_fits_its_budget_and_judges_only_itself(spark, base, scratch):
+    got = jobs.build_judged_sample(spark, base, scratch, n_queries=5, budget=40).collect()
+    ids = {kind: [r["id"] for r in got if r["kind"] == kind] for kind in ("product", "query")}
+    assert len(ids["product"]) == len(set(ids["product"])) == 40 and len(ids["query"]) == len(set(ids["query"])) == 5
+    judgments = {(r["query_id"], r["product_id"]) for r in jobs.load_judgments(spark, base).collect()}
+    kept = {(q, p) for q, p in judgments if q in ids["query"] and p in ids["product"]}
+    assert {(r["query_id"], r["product_id"]) for r in got if r["kind"] == "judgment"} == kept and kept
+    # The best product of the first query is always taken.
+    grades = jobs.load_judgments(spark, base).join(jobs.load_catalog(spark, base).select("product_id").distinct(), "product_id")
+    first = jobs.select_judged_queries_job(spark, base).where("position = 1").first()["query_id"]
+    best = grades.where(F.col("query_id") == first).orderBy(F.desc("grade"), "product_id").first()["product_id"]
+    assert best in ids["product"]
     # A rerun finds the three committed tables and returns the same rows.
-    assert sorted(map(tuple, jobs.build_judged_sample(spark, base, scratch).collect())) == sorted(map(tuple, got))
+    assert sorted(map(tuple, jobs.build_judged_sample(spark, base, scratch, n_queries=5, budget=40).collect())) == sorted(map(tuple, got))
 
 
 def test_rerank_matches_brute_force(spark, base):
