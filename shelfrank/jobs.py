@@ -18,11 +18,11 @@ from shelfrank.functions.text import clean_query, utrim
 from shelfrank.functions.vectors import hashed_embedding
 from shelfrank.operators import ann
 from shelfrank.operators import catalog as cat
-from shelfrank.operators import display, embedding, fusion, index_build, metrics, sampling
+from shelfrank.operators import display, embedding, fusion, index_build, learned_ranking, metrics, sampling, significance
 from shelfrank.operators.requests import normalize_requests
 from shelfrank.operators.text_index import build_text_index, text_search
 from shelfrank.operators.vector_search import product_side, vector_search
-from shelfrank.plans import monitoring, reports, stored_index, study
+from shelfrank.plans import monitoring, reports, stored_index, study, updatable_index
 from shelfrank.plans import search as search_plan
 from shelfrank.session import broadcast_if_small, cut_lineage, new_work_dir
 from shelfrank.sources import catalog_files as files
@@ -486,6 +486,30 @@ def rerank_job(spark: SparkSession, base: str) -> DataFrame:
     return rerank(fused, queries, index, lexical_pair_scorer, keep=10)
 
 
+def learned_ranking_job(spark: SparkSession, base: str) -> DataFrame:
+    """The first 50 fused hits of each query, ordered by a model that learned from the judgments of other queries.
+
+    Written next to them: mean nDCG before and after, and a model of all
+    judgments to rank new queries with.
+    """
+    root = new_work_dir(spark, "learned-ranking")
+    index, queries, qrels = cut_lineage(load_index(spark, base)), cut_lineage(load_queries(spark, base)), cut_lineage(load_qrels(spark, base))
+    text_index = build_text_index(index)
+    text = text_search(text_index, queries, k=50)
+    fused = fusion.hybrid_rrf(text, vector_search(query_vectors(queries), product_side(index), k=50), k=50, window=50)
+    hits = learned_ranking.describe_pairs(fused.select("query_id", "product_id", F.col("rank").alias("first_rank")), queries, index, text_index)
+    judged = cut_lineage(learned_ranking.describe_pairs(qrels.select("query_id", "product_id", "grade"), queries, index, text_index))
+    storage.commit_table(learned_ranking.rank_unseen(hits, judged, queries), f"{root}/hits")
+    ranked = storage.read_committed(spark, f"{root}/hits")
+    runs = [metrics.hits_as_run(ranked.withColumn("rank", F.col(rank)), run) for run, rank in (("before", "first_rank"), ("after", "rank"))]
+    scores = metrics.per_query_metrics(runs[0].unionByName(runs[1]), qrels, cat.judged_queries(queries, qrels), ids=["before", "after"])
+    storage.commit_table(metrics.mean_metrics(scores), f"{root}/quality")
+    model = learned_ranking.learn(judged)
+    if model is not None:
+        model.write().save(f"{root}/model")
+    return ranked
+
+
 # ---------------------------------------------------------------- requests and display
 
 
@@ -517,6 +541,24 @@ def search_stored_index_job(spark: SparkSession, base: str) -> DataFrame:
     return hits.select("request_id", "rank", "product_id", "score", "label", "k", "filtered")
 
 
+def search_updated_index_job(spark: SparkSession, base: str, batches: int = 3) -> DataFrame:
+    """Store the index, apply the change feed to it in batches, and answer the requests from what it then holds.
+
+    The answers after the first batch are written next to the index.
+    """
+    folder = new_work_dir(spark, "updatable-index")
+    requests, events = read_table(spark, base, "search_requests"), read_table(spark, base, "product_feed")
+    updatable_index.create_index(spark, folder, lambda: load_index(spark, base, [*FILTER_COLUMNS, "search_text", "embedding"]))
+    last = events.agg(F.min("seq").alias("low"), F.max("seq").alias("high")).first()
+    width = ((last["high"] or 0) - (last["low"] or 0)) // batches + 1
+    for k in range(batches):
+        first = (last["low"] or 0) + k * width
+        updatable_index.apply_changes(spark, folder, events.where(F.col("seq").between(first, first + width - 1)))
+        if k == 0:
+            storage.commit_table(updatable_index.search_current(spark, folder, requests), f"{folder}/answers")
+    return updatable_index.search_current(spark, folder, requests).select("request_id", "rank", "product_id", "score", "seq")
+
+
 def search_results_page_job(spark: SparkSession, base: str) -> DataFrame:
     index = cut_lineage(load_index(spark, base))
     ti = build_text_index(index)
@@ -603,6 +645,11 @@ def compare_runs_job(spark: SparkSession, base: str) -> DataFrame:
     return summary
 
 
+def run_significance_job(spark: SparkSession, base: str) -> DataFrame:
+    """For every two submitted runs, whether their difference in ranking quality could be chance."""
+    return significance.run_significance(metrics.per_query_metrics(load_runs(spark, base), load_qrels(spark, base), load_queries(spark, base)))
+
+
 def _study_legs(spark: SparkSession, base: str) -> tuple[study.Legs, DataFrame, DataFrame]:
     index = cut_lineage(load_index(spark, base))
     ti = build_text_index(index)
