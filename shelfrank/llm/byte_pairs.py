@@ -33,8 +33,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 LOOK_AHEAD = 3
 CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 256
-#: Encoded stretches of text a task remembers before it starts afresh.
-REMEMBERED = 100_000
+#: Encoded stretches of text a task remembers before it starts afresh, none longer than this many characters.
+REMEMBERED, REMEMBERED_CHARS = 100_000, 40
 
 _SPLIT = regex.compile(SPLIT_PATTERN)
 #: A space after anything but white space: a pre-token always ends before it.
@@ -51,10 +51,12 @@ class Encoder(dict):
             self.tokens[rank] = token
 
     def __missing__(self, stretch: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
         ids = [i for piece in _SPLIT.findall(stretch) for i in self.library.encode_ordinary(piece)]
-        self[stretch] = packed = np.array(ids, "<u4").tobytes()
+        packed = np.array(ids, "<u4").tobytes()
+        if len(stretch) <= REMEMBERED_CHARS:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[stretch] = packed
         return packed
 
     def encode(self, text: str) -> bytes:

@@ -36,7 +36,7 @@ BANDS, ROWS = 24, 5
 SAMPLES = BANDS * ROWS
 SKETCH_BITS = 512
 #: Larger neighbourhoods are compared block by block, each pair of blocks in a task of its own.
-BLOCK_SHINGLES = 8_000_000
+BLOCK_SHINGLES = 1_000_000
 
 _FACTORS = np.random.default_rng(20).integers(0, 1 << 63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
