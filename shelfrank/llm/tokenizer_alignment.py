@@ -15,6 +15,7 @@ meet their counts in a join, where none of them is a hot key.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,12 +23,12 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-import regex
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from shelfrank.llm.byte_pairs import SPLIT_PATTERN
 from shelfrank.llm.incidence import Incidence
 from shelfrank.llm.words import blocks, sums_by_text
 from shelfrank.session import new_work_dir, ship_package
@@ -40,11 +41,6 @@ ALIGNED_BYTES = 1 << 19
 COUNTED_PAIRS = 1 << 21
 #: A pair with at least this fraction of all counts is frequent, so there are never more of them than its inverse.
 FREQUENT = 1 << 17
-#: Stretches of text remembered with their ids, none longer than this many characters.
-REMEMBERED, REMEMBERED_CHARS = 50_000, 40
-
-#: A space after a visible character: both tokenizers always end a token before it.
-_SURE = regex.compile(r"(?<=[\p{L}\p{M}\p{N}\p{P}\p{S}]) ")
 _SPACE = "▁"
 
 
@@ -60,48 +56,35 @@ def _byte_values() -> dict[str, int]:
 
 
 class Pair:
-    """Both tokenizers, with the bytes of every id; remembers the ids of short stretches of text."""
+    """Both tokenizers, with the bytes of every id."""
 
     def __init__(self, byte_level_json: str, piece_model: bytes):
-        self.a = Tokenizer.from_str(byte_level_json)
-        self.a.encode_special_tokens = True
+        model, values = json.loads(byte_level_json)["model"], _byte_values()
+        ids = {name: k for name, k in model["vocab"].items() if all(c in values for c in name)}
+        self.a_bytes = np.full(max(model["vocab"].values()) + 1, b"", object)
+        for name, k in ids.items():
+            self.a_bytes[k] = bytes(values[c] for c in name)
+        merged = [ids["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+        if merged != sorted(merged):
+            raise ValueError("the ids of a byte-level vocabulary must follow the order of its merges")
+        # An id beyond the bytes and merges is a special token; its name is plain text here.
+        ranks = {self.a_bytes[k]: k for k in {*merged, *(k for name, k in ids.items() if len(name) == 1)}}
+        self.a = tiktoken.Encoding("byte_level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.b = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
-        values, names = _byte_values(), self.a.get_vocab()
-        self.a_bytes = np.full(max(names.values()) + 1, b"", object)
-        for name, k in names.items():
-            self.a_bytes[k] = bytes(values[c] for c in name) if all(c in values for c in name) else name.encode()
         self.b_bytes = np.empty(self.b.vocab_size(), object)
         for k in range(len(self.b_bytes)):
             piece = self.b.id_to_piece(k)
             self.b_bytes[k] = bytes([int(piece[1:-1], 16)]) if self.b.is_byte(k) else piece.replace(_SPACE, " ").encode()
         self.a_sizes, self.b_sizes = (np.array([len(x) for x in own]) for own in (self.a_bytes, self.b_bytes))
-        self.space = self.b.piece_to_id(_SPACE)
-        self.known: dict[str, tuple[bytes, bytes] | None] = {}
-
-    def encode(self, stretch: str) -> tuple[bytes, bytes] | None:
-        """Ids of a stretch that begins with a space, packed; null where either doesn't give back its bytes."""
-        a = self.a.encode(stretch, add_special_tokens=False).ids
-        b = self.b.encode(stretch[1:], num_threads=1) or [self.space]
-        data = stretch.encode()
-        same = b"".join(self.a_bytes[a].tolist()) == data == b"".join(self.b_bytes[b].tolist())
-        return (np.array(a, "<u4").tobytes(), np.array(b, "<u4").tobytes()) if same else None
-
-    def encode_text(self, text: str) -> tuple[bytes, bytes] | None:
-        """Ids of a space and the text. Stretches between sure ends are encoded on their own, most of them once."""
-        known, found = self.known, []
-        for stretch in _SURE.split(text):
-            ids = known.get(stretch, known)
-            if ids is known:
-                ids = self.encode(" " + stretch)
-                if len(stretch) <= REMEMBERED_CHARS:
-                    if len(known) >= REMEMBERED:
-                        known.clear()
-                    known[stretch] = ids
-            if ids is None:
-                return None
-            found.append(ids)
-        a, b = zip(*found, strict=True)
-        return b"".join(a), b"".join(b)
+
+    def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of a space and the text; none where the text is empty or either tokenizer doesn't give back its bytes."""
+        if text:
+            a, b = self.a.encode_to_numpy(" " + text), np.array(self.b.encode(text, num_threads=1), np.uint32)
+            data = b" " + text.encode()
+            if b"".join(self.a_bytes[a].tolist()) == data == b"".join(self.b_bytes[b].tolist()):
+                return a, b
+        return np.empty(0, np.uint32), np.empty(0, np.uint32)
 
 
 @lru_cache(maxsize=2)
@@ -125,11 +108,11 @@ class Aligned:
     n_shared: np.ndarray
 
 
-def align(pair: Pair, encoded: list[tuple[bytes, bytes] | None]) -> Aligned:
-    """Link the tokens of texts given by their packed ids; null texts have none."""
-    packed = [ids or (b"", b"") for ids in encoded]
-    a, b = (np.frombuffer(b"".join(own), "<u4").astype(np.int64) for own in zip(*packed, strict=True))
-    a_bounds, b_bounds = (np.concatenate(([0], np.cumsum([len(own) // 4 for own in side]))) for side in zip(*packed, strict=True))
+def align(pair: Pair, texts: list[str | None]) -> Aligned:
+    """Encode texts and link their tokens."""
+    sides = list(zip(*map(pair.encode, texts), strict=True))
+    a, b = (np.concatenate(own).astype(np.int64) for own in sides)
+    a_bounds, b_bounds = (np.concatenate(([0], np.cumsum([len(ids) for ids in own]))) for own in sides)
     by_a, by_b = Incidence.of_spans(pair.a_sizes[a]), Incidence.of_spans(pair.b_sizes[b])
     parts = [(row, column) for row, column, _ in by_a.times(by_b.transposed())]
     links = tuple(np.concatenate(own) for own in zip(*parts, strict=True)) if parts else (np.empty(0, np.int64),) * 2
@@ -142,20 +125,24 @@ def align(pair: Pair, encoded: list[tuple[bytes, bytes] | None]) -> Aligned:
     return Aligned(a, b, a_bounds, b_bounds, a_group, b_group, links, sums_by_text(shared, a_bounds))
 
 
+@lru_cache(maxsize=4)
+def _decimals(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers below ``n`` as right-aligned digits with a place after them, and which of these are shown."""
+    width = len(str(max(n - 1, 0)))
+    digits = np.arange(n)[:, None] // 10 ** np.arange(width - 1, -1, -1)
+    text = np.concatenate((digits % 10 + ord("0"), np.full((n, 1), ord(","))), axis=1).astype(np.uint8)
+    return text, np.concatenate((digits[:, :-1] > 0, np.ones((n, 2), bool)), axis=1)
+
+
 def group_lists(found: Aligned) -> list[bytes]:
     """Each text's groups as ``a1,a2|b1;a3|b2,b3``: decimal ids in order."""
     ids = np.concatenate((found.a, found.b))
     group, is_b = np.concatenate((found.a_group, found.b_group)), np.repeat([0, 1], [len(found.a), len(found.b)])
     order = np.argsort(2 * group + is_b, kind="stable")
     ids, group, is_b = ids[order], group[order], is_b[order]
-    width = len(str(ids.max(initial=0)))
-    digits = ids[:, None] // 10 ** np.arange(width - 1, -1, -1)
-    text = np.full((len(ids), width + 1), ord(","), np.uint8)
-    text[:, :width] = digits % 10 + ord("0")
+    text, shown = (table[ids] for table in _decimals(1 << int(ids.max(initial=1)).bit_length()))
     last_b, last_a = np.append(group[1:] != group[:-1], True), np.append(is_b[1:] > is_b[:-1], False)
-    text[last_b, width], text[last_a, width] = ord(";"), ord("|")
-    shown = np.ones(text.shape, bool)
-    shown[:, : width - 1] = digits[:, : width - 1] > 0
+    text[last_b, -1], text[last_a, -1] = ord(";"), ord("|")
     joined, ends = text[shown].tobytes(), np.concatenate(([0], np.cumsum(shown.sum(axis=1))))
     bounds = ends[found.a_bounds + found.b_bounds].tolist()
     return [joined[low : max(low, high - 1)] for low, high in zip(bounds[:-1], bounds[1:], strict=True)]
@@ -177,7 +164,7 @@ _ALIGNED = "n_a long, n_b long, n_groups long, n_links long, n_shared_links long
 
 def aligned_rows(pair: Pair, texts: list[str | None]) -> pd.DataFrame:
     """Counts, group list and distinct linked pairs of each text."""
-    found = align(pair, [pair.encode_text(t) if t else None for t in texts])
+    found = align(pair, texts)
     keys, times, bounds = linked_pairs(found)
     ends = lambda group, at: np.append(-1, group)[at]
     cut = list(zip(bounds[:-1], bounds[1:], strict=True))
@@ -213,7 +200,6 @@ def align_texts(spark: SparkSession, docs: DataFrame, byte_level_path: str, piec
         pair = tokenizer_pair(*held.value)
         for batch in batches:
             yield pd.concat([aligned_rows(pair, [t.decode() for t in own]) for _, own in blocks(batch.tolist(), ALIGNED_BYTES)])
-        pair.known.clear()  # workers outlive their tasks, idle ones too
 
     return docs.select(docs["doc_id"].alias("doc_id"), aligned.asNondeterministic()(docs["text"].cast("binary")).alias("s")).select("doc_id", "s.*")
 
