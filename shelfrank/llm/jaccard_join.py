@@ -28,7 +28,7 @@ from shelfrank.llm.components import connected_components
 from shelfrank.llm.near_copies import shingle_sets
 from shelfrank.llm.signature_tree import SignatureTree, bitmap, same_width
 from shelfrank.llm.words import blocks
-from shelfrank.session import cut_lineage, new_work_dir, ship_package
+from shelfrank.session import broadcast_if_small, cut_lineage, new_work_dir, ship_package
 
 SIMILAR_PERCENT = 80
 SHINGLE_WORDS = 5
@@ -85,10 +85,10 @@ def _described(text: Column, width: int, percent: int, held) -> Column:
 
 
 def _whole_sets(text: Column, width: int) -> Column:
-    @F.pandas_udf("binary")
-    def whole(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("found_key long, shingles binary")
+    def whole(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.Series([s.tobytes() for s in shingle_sets(batch.tolist(), width)], dtype=object)
+            yield pd.DataFrame([(set_key(s), s.tobytes()) for s in shingle_sets(batch.tolist(), width)], columns=["found_key", "shingles"])
 
     return whole.asNondeterministic()(text)
 
@@ -167,11 +167,11 @@ def similar_texts(spark: SparkSession, docs: DataFrame, width: int = SHINGLE_WOR
     held = spark.sparkContext.broadcast((common["shingle"].to_numpy(np.uint64), common["n"].to_numpy(np.int64)))
 
     # Written, so that the row numbers stay the same whatever is run again.
-    docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text", _described(F.col("text"), width, percent, held).alias("s")).select(
-        "row", "doc_id", "text", "s.*").write.parquet(path)
+    docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", _described(F.col("text"), width, percent, held).alias("s")).select(
+        "row", "doc_id", "s.*").write.parquet(path)
     texts = spark.read.parquet(path)
-    first = cut_lineage(texts.where("n_shingles > 0").groupBy("set_key").agg(F.min("row").alias("first_row")))
-    sets = texts.join(first.select("first_row"), F.col("row") == F.col("first_row"), "left_semi")
+    first = broadcast_if_small(cut_lineage(texts.where("n_shingles > 0").groupBy("set_key").agg(F.min("row").alias("first_row")).select("first_row")))
+    sets = texts.join(first, F.col("row") == F.col("first_row"), "left_semi")
 
     tokens = sets.select(F.explode("prefix").alias("token"), "set_key", "n_shingles")
     shared = tokens.groupBy(F.col("token").alias("of_token")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("of_token")
@@ -183,17 +183,19 @@ def similar_texts(spark: SparkSession, docs: DataFrame, width: int = SHINGLE_WOR
         F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("set_key")).alias("x"), F.min("set_key").alias("low")).where("n > 1")
     chosen = same.groupBy("n", "x", "low").agg(F.min(F.struct("token", "size_class")).alias("g")).select(
         F.col("g.token").alias("t"), F.col("g.size_class").alias("c"), F.col("n").alias("n_texts"))
-    met = meeting.join(chosen, (F.col("token") == F.col("t")) & (F.col("size_class") == F.col("c"))).select("token", "size_class", F.col("set_key").alias("of_set"), "n_texts")
+    met = meeting.join(broadcast_if_small(cut_lineage(chosen)), (F.col("token") == F.col("t")) & (F.col("size_class") == F.col("c"))).select("token", "size_class", F.col("set_key").alias("of_set"), "n_texts")
     met = met.join(sets.select("set_key", "n_shingles", "least", "bits"), F.col("of_set") == F.col("set_key"))
     tasks = _tasks(met, ["token", "size_class"], F.ceil(F.col("n_texts") / block_texts)).select("task", "set_key", "n_shingles", "least", "bits")
     near = cut_lineage(connected_components(_links(tasks, percent)))
 
-    members = near.join(first, F.col("node") == F.col("set_key")).select("first_row", "component")
-    members = members.join(texts.select("row", "text", "set_key", "n_shingles", "least"), F.col("first_row") == F.col("row"))
+    found = near.join(sets.select("doc_id", "set_key", "n_shingles", "least"), F.col("node") == F.col("set_key"))
     volume = near.join(sets.select("set_key", "n_shingles"), F.col("node") == F.col("set_key")).groupBy(F.col("component").alias("whole")).agg(
         F.sum("n_shingles").alias("volume"))
-    members = members.join(volume, F.col("component") == F.col("whole")).select(
-        "component", "volume", "set_key", "least", _whole_sets(F.col("text"), width).alias("shingles"))
+    found = cut_lineage(found.join(volume, F.col("component") == F.col("whole")).select(F.col("doc_id").alias("of_doc"), "set_key", "least", "component", "volume"))
+    # Another row with the id may have another text, so its set is told by its key.
+    members = docs.join(broadcast_if_small(found), F.col("doc_id").eqNullSafe(F.col("of_doc"))).select(
+        "component", "volume", "set_key", "least", _whole_sets(F.col("text"), width).alias("s")).where("s.found_key = set_key").select(
+        "component", "volume", "set_key", "least", "s.shingles")
     links = _links(_tasks(members, ["component"], F.ceil(F.col("volume") / block_shingles)).select("task", "set_key", "least", "shingles"), percent)
 
     groups = connected_components(links)
