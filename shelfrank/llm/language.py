@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.llm.words import blocks
-from shelfrank.session import ship_package
+from shelfrank.session import broadcast_if_small, ship_package
 
 #: Labelled windows a language contributes to training, at most about this many.
 SAMPLE_PER_LANGUAGE = 2000
@@ -188,9 +188,9 @@ def fit_languages(labelled: DataFrame) -> Network | None:
     draw = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 40)) / float(1 << 40)
     spare = F.greatest(F.length("text") - TRAIN_BYTES, F.lit(1))
     begin = (F.lit(1) + F.pmod(F.xxhash64("doc_id", F.lit(2)), spare)).cast("int")
-    drawn = rows.join(sizes, F.col("lang") == F.col("of_lang")).where(draw * F.col("n") < SAMPLE_PER_LANGUAGE).select(
-        "lang", F.substring("text", begin, F.lit(TRAIN_BYTES)).cast("binary").alias("window"))
-    sample = sorted((r["lang"], bytes(r["window"])) for r in drawn.collect())
+    windows = rows.select("lang", draw.alias("draw"), F.substring("text", begin, F.lit(TRAIN_BYTES)).cast("binary").alias("window"))
+    drawn = windows.join(broadcast_if_small(sizes), F.col("lang") == F.col("of_lang")).where(F.col("draw") * F.col("n") < SAMPLE_PER_LANGUAGE)
+    sample = sorted((r["lang"], bytes(r["window"])) for r in drawn.select("lang", "window").collect())
     return train([w for _, w in sample], [x for x, _ in sample]) if sample else None
 
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.llm.components import connected_components
 from shelfrank.llm.words import NOT_SPACE, blocks, split_words, window_hashes
-from shelfrank.session import cut_lineage, new_work_dir, ship_package
+from shelfrank.session import broadcast_if_small, cut_lineage, new_work_dir, ship_package
 
 SIMILAR_PERCENT = 80
 SHINGLE_WORDS = 5
@@ -153,9 +153,14 @@ def _links_within(percent: int):
     return links
 
 
+def text_key(text: Column) -> Column:
+    """Tells apart rows that share an id."""
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
 def near_copy_groups(spark: SparkSession, docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT,
                      block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
-    """``doc_id, n_shingles, component_id, kept`` for every row of ``docs(doc_id, text)``.
+    """``doc_id, n_shingles, component_id, kept, text_key`` for every row of ``docs(doc_id, text)``.
 
     ``component_id`` is the smallest id reachable over links, ``kept`` marks the
     row that holds it. Null, empty and wordless texts are linked with nothing.
@@ -164,7 +169,7 @@ def near_copy_groups(spark: SparkSession, docs: DataFrame, width: int = SHINGLE_
     ship_package(spark)
     path = new_work_dir(spark, "text-bands")
     docs = docs.select(docs["doc_id"].alias("doc_id"), docs["text"].alias("text"))
-    docs.select("doc_id", _banded(F.col("text"), width).alias("s")).select("doc_id", "s.*").write.parquet(path)
+    docs.select("doc_id", text_key(F.col("text")).alias("text_key"), _banded(F.col("text"), width).alias("s")).select("doc_id", "text_key", "s.*").write.parquet(path)
     texts = spark.read.parquet(path)
 
     members = texts.where("n_shingles > 0").select("set_key", F.explode("bands").alias("band")).distinct()
@@ -177,7 +182,7 @@ def near_copy_groups(spark: SparkSession, docs: DataFrame, width: int = SHINGLE_
     volume = chosen.groupBy(F.col("component").alias("whole")).agg(F.ceil(F.sum("n_shingles") / block_shingles).cast("int").alias("n_blocks"))
     chosen = chosen.join(volume, F.col("component") == F.col("whole")).select(
         F.col("doc_id").alias("of_doc"), "set_key", "component", "n_blocks", F.pmod(F.hash("set_key"), "n_blocks").alias("block"))
-    sets = docs.join(chosen, F.col("doc_id") == F.col("of_doc")).select("set_key", "component", "n_blocks", "block", _whole_sets(F.col("text"), width).alias("s"))
+    sets = docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("of_doc"))).select("set_key", "component", "n_blocks", "block", _whole_sets(F.col("text"), width).alias("s"))
     # Every pair of blocks meets once; a neighbourhood of one block meets itself.
     others = F.when(F.col("n_blocks") == 1, F.array(F.lit(0))).otherwise(
         F.filter(F.sequence(F.lit(0), F.col("n_blocks") - 1), lambda x: x != F.col("block")))
@@ -187,17 +192,25 @@ def near_copy_groups(spark: SparkSession, docs: DataFrame, width: int = SHINGLE_
 
     groups = connected_components(links)
     node = F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_key"))
-    placed = texts.join(groups, F.col("set_key") == F.col("node"), "left").select("doc_id", "n_shingles", node.alias("of_group"))
+    placed = texts.join(groups, F.col("set_key") == F.col("node"), "left").select("doc_id", "text_key", "n_shingles", node.alias("of_group"))
     firsts = placed.where("of_group is not null").groupBy(F.col("of_group").alias("grp")).agg(F.min("doc_id").alias("first_id"))
     found = placed.join(firsts, F.col("of_group") == F.col("grp"), "left")
     component = F.coalesce("first_id", "doc_id")
-    return found.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
+    return found.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"), "text_key")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without near-copies of a row with a smaller id."""
-    copies = near_copy_groups(spark, docs).where("not kept").select(F.col("doc_id").alias("copy_id")).distinct()
-    return docs.join(copies, docs["doc_id"] == copies["copy_id"], "left_anti")
+    """The rows of ``docs`` without near-copies of a row with a smaller id.
+
+    Of rows that repeat both id and text one stays; of rows that share only
+    the id, each is judged by its own text.
+    """
+    groups = cut_lineage(near_copy_groups(spark, docs).select(F.col("doc_id").alias("of_doc"), F.col("text_key").alias("of_text"), "n_shingles", "kept"))
+    same = docs["doc_id"].eqNullSafe(F.col("of_doc")) & (text_key(docs["text"]) == F.col("of_text"))
+    copies = groups.where("not kept").select("of_doc", "of_text").distinct()
+    repeated = groups.where("kept and n_shingles > 0").groupBy("of_doc", "of_text").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("of_doc", "of_text")
+    once = docs.join(broadcast_if_small(copies.unionByName(repeated)), same, "left_anti")
+    return once.unionByName(docs.join(broadcast_if_small(repeated), same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def near_copy_report(spark: SparkSession, folder: str) -> DataFrame:

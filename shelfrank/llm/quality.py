@@ -16,6 +16,7 @@ them is a partial aggregation by group, so one source may hold most rows.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.llm.words import NOT_SPACE, blocks, split_words, sums_by_text, window_hashes
-from shelfrank.session import cut_lineage, new_work_dir, ship_package
+from shelfrank.session import broadcast_if_small, cut_lineage, new_work_dir, ship_package
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -34,8 +35,8 @@ SYMBOLS = b"#*$%&|<>"
 #: that a group of very uniform texts does not reject a slightly different one.
 FEATURES = ("word_length", "symbols", "capitals", "marks", "repeats")
 LEAST_SPREAD = (0.06, 0.06, 0.06, 0.06, 0.10)
-#: Groups of fewer texts share one estimate per language.
-MIN_GROUP = 200
+#: A group's estimate counts as much as its language's when it has this many texts, less with fewer.
+EVEN_GROUP = 200
 C_STEPS = 3
 #: Standard normal quantile of the chi-square limit: rejects about one normal text in a billion.
 CUT_Z = 6.0
@@ -128,6 +129,21 @@ def _inverted(moments: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["grp", "centre", "inverse"])
 
 
+@lru_cache(maxsize=1)
+def _blended():
+    """Centre, inverse covariance and scale between a group's own and its language's, by the group's share."""
+
+    @F.pandas_udf("centre array<double>, inverse array<double>, scale double")
+    def blended(share: pd.Series, own: pd.DataFrame, language: pd.DataFrame) -> pd.DataFrame:
+        p, rows = len(FEATURES), []
+        for w, a, b in zip(share, own.itertuples(index=False), language.itertuples(index=False), strict=True):
+            spread = w * np.linalg.inv(np.reshape(a.inverse, (p, p))) + (1 - w) * np.linalg.inv(np.reshape(b.inverse, (p, p)))
+            rows.append((w * np.array(a.centre) + (1 - w) * np.array(b.centre), np.linalg.inv(spread).ravel(), w * a.scale + (1 - w) * b.scale))
+        return pd.DataFrame(rows, columns=["centre", "inverse", "scale"])
+
+    return blended
+
+
 def _moments(rows: DataFrame) -> DataFrame:
     p, x = len(FEATURES), F.col("features")
     sums = rows.groupBy("grp").agg(
@@ -143,7 +159,9 @@ def fit_outlier_limits(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     Reads ``text``, ``lang`` and ``source``; null languages and sources are
     groups of their own. Texts that fail the fixed limits take no part. Starts
-    from medians and repeats: take the closest half, estimate again. Returns
+    from medians and repeats: take the closest half, estimate again. Each
+    group's estimate is drawn towards that of its language, the more the fewer
+    texts it has, so one more text never changes verdicts abruptly. Returns
     ``of_lang, of_source, centre, inverse, scale``; scale brings the group's median
     distance to that of a normal distribution.
     """
@@ -153,10 +171,10 @@ def fit_outlier_limits(spark: SparkSession, docs: DataFrame) -> DataFrame:
     docs.select(docs["lang"], docs["source"], statistics_column(docs["text"]).alias("stats")).where(~base_failed(stats)).select(
         "lang", "source", stats["features"].alias("features")).write.parquet(path)
     measured = spark.read.parquet(path)
-    pooled = F.when(F.col("n") >= MIN_GROUP, F.to_json(F.array("lang", "source"))).otherwise(F.to_json(F.array("lang")))
-    kinds = cut_lineage(measured.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n")).select(
-        F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), pooled.alias("grp")))
-    rows = measured.join(kinds, _of_kind()).select("features", "grp")
+    own, language = F.to_json(F.array("lang", "source")), F.to_json(F.array("lang"))
+    rows = measured.select("features", F.explode(F.array(own, language)).alias("grp"))
+    kinds = measured.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n")).select(
+        F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), "n", own.alias("own"), language.alias("language"))
 
     p = len(FEATURES)
     middle = rows.groupBy("grp").agg(*[F.percentile_approx(F.col("features")[i], 0.5).alias(f"m{i}") for i in range(p)])
@@ -169,8 +187,11 @@ def fit_outlier_limits(spark: SparkSession, docs: DataFrame) -> DataFrame:
         if step < C_STEPS:
             limits = cut_lineage(_moments(near.join(half, "grp").where(F.col("d") <= F.col("half"))))
     scale = F.greatest(F.col("half") / _chi_square(0.0, p), F.lit(1.0))
-    fitted = limits.join(half, "grp").select("grp", "centre", "inverse", scale.alias("scale"))
-    return cut_lineage(kinds.join(fitted, "grp").select("of_lang", "of_source", "centre", "inverse", "scale"))
+    fitted = cut_lineage(limits.join(half, "grp").select("grp", F.struct("centre", "inverse", scale.alias("scale")).alias("fit")))
+    both = kinds.join(fitted.select(F.col("grp").alias("own"), F.col("fit").alias("of_own")), "own").join(
+        fitted.select(F.col("grp").alias("language"), F.col("fit").alias("of_language")), "language")
+    share = F.col("n") / (F.col("n") + EVEN_GROUP)
+    return cut_lineage(both.select("of_lang", "of_source", _blended()(share, "of_own", "of_language").alias("b")).select("of_lang", "of_source", "b.*"))
 
 
 def _of_kind() -> Column:
@@ -188,7 +209,7 @@ def judge_quality(spark: SparkSession, docs: DataFrame) -> DataFrame:
     limits = fit_outlier_limits(spark, docs)
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), docs["lang"], docs["source"],
                        statistics_column(docs["text"]).alias("stats"))
-    judged = rows.join(limits, _of_kind(), "left")
+    judged = rows.join(broadcast_if_small(limits), _of_kind(), "left")
     distance = _distance(F.col("stats.features"), F.col("centre"), F.col("inverse")) / F.col("scale")
     failed = base_failed(F.col("stats"))
     usual = F.coalesce(distance <= _chi_square(CUT_Z, len(FEATURES)), F.lit(True))

@@ -167,3 +167,28 @@ def test_licence_notices_are_named(spark):
     rows = plain + [(90, f"{ENGLISH}\nReleased under the MIT License."), (91, None), (92, "")]
     found = licences.licence_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert [(r["doc_id"], r["place"], r["licence"]) for r in found] == [(90, 1, "mit")]
+
+
+def test_a_sources_next_text_changes_no_verdict_abruptly(spark):
+    rng = random.Random(7)
+    plain = lambda n: " ".join(rng.choice(ENGLISH.split()) for _ in range(n))
+    rows = [(i, plain(60), "en", "wide" if i % 2 else "other") for i in range(500)]
+    rows += [(1000 + i, plain(60).title(), "en", "narrow") for i in range(201)]
+    schema = "doc_id long, text string, lang string, source string"
+    found = []
+    for n in (199, 200, 201):  # texts of the narrow source
+        judged = quality.judge_quality(spark, spark.createDataFrame(rows[: 500 + n], schema))
+        found.append({r["doc_id"]: r["distance"] for r in judged.select("doc.doc_id", "verdict.distance").collect()})
+    for before, after in zip(found[:-1], found[1:], strict=True):
+        assert all(after[k] == pytest.approx(d, rel=0.15, abs=0.3) for k, d in before.items())
+
+
+def test_near_copies_with_null_and_repeated_ids(spark):
+    other = " ".join(reversed(ENGLISH.split()))
+    rows = [(None, ENGLISH), (5, ENGLISH), (6, ENGLISH + " tonight"), (6, other), (7, "one two three"), (7, "one two three"), (8, None), (8, None)]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, kept string")
+    found = near_copies.near_copy_groups(spark, docs).where("n_shingles > 1").select("doc_id", "component_id").collect()
+    assert {(r["doc_id"], r["component_id"]) for r in found} == {(None, 5), (5, 5), (6, 5), (6, 6)}
+    kept = near_copies.keep_one_of_each(spark, docs)
+    assert kept.columns == docs.columns
+    assert sorted(((r["doc_id"], r["text"]) for r in kept.collect()), key=str) == sorted([(5, ENGLISH), (6, other), (7, "one two three"), (8, None), (8, None)], key=str)
