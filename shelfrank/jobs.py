@@ -14,15 +14,15 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.functions.text import clean_query, utrim
+from shelfrank.functions.text import clean_query, is_blank, utrim
 from shelfrank.functions.vectors import hashed_embedding
 from shelfrank.operators import ann
 from shelfrank.operators import catalog as cat
-from shelfrank.operators import display, embedding, fusion, index_build, learned_ranking, metrics, sampling, significance
+from shelfrank.operators import display, embedding, fusion, index_build, learned_ranking, metrics, product_classes, sampling, significance
 from shelfrank.operators.requests import normalize_requests
 from shelfrank.operators.text_index import build_text_index, text_search
 from shelfrank.operators.vector_search import product_side, vector_search
-from shelfrank.plans import monitoring, reports, stored_index, study, updatable_index
+from shelfrank.plans import monitoring, replay, reports, stored_index, study, updatable_index
 from shelfrank.plans import search as search_plan
 from shelfrank.session import broadcast_if_small, cut_lineage, new_work_dir
 from shelfrank.sources import catalog_files as files
@@ -133,6 +133,22 @@ def validate_judgments_job(spark: SparkSession, base: str) -> DataFrame:
     return storage.read_committed(spark, f"{root}/quarantine")
 
 
+def fill_missing_classes_job(spark: SparkSession, base: str) -> DataFrame:
+    """Classes for products that have none, learned from those that have one.
+
+    The catalog with the classes filled in, and the accuracy per class on
+    products whose class was hidden from the model, are written beside.
+    """
+    root = new_work_dir(spark, "classes")
+    catalog = cut_lineage(cat.latest_per_product(load_catalog(spark, base, keep_position=True)))
+    missing = catalog.where(is_blank("product_class"))
+    storage.commit_table(product_classes.predict(missing, product_classes.learn(catalog)), f"{root}/classes")
+    filled = storage.read_committed(spark, f"{root}/classes")
+    storage.commit_table(product_classes.fill_classes(catalog, filled), f"{root}/catalog")
+    storage.commit_table(product_classes.hidden_accuracy(catalog), f"{root}/accuracy")
+    return filled
+
+
 # ---------------------------------------------------------------- sampling
 
 
@@ -349,7 +365,11 @@ def index_stats_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def index_memory_report_job(spark: SparkSession, base: str) -> DataFrame:
-    return index_build.memory_report(load_index(spark, base), read_table(spark, base, "index_configs"))
+    """Measured size of each configured index, which is built for it."""
+    root = new_work_dir(spark, "index-sizes")
+    configs = index_build.read_configs(read_table(spark, base, "index_configs"))
+    index_build.build_index_matrix(read_products(spark, base), configs, root)
+    return index_build.index_sizes(spark, configs, root)
 
 
 def build_ann_index_job(spark: SparkSession, base: str) -> DataFrame:
@@ -685,42 +705,38 @@ def leaderboard_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_study(spark: SparkSession, base: str) -> DataFrame:
-    """Every configured index by every method, with time per query and memory.
-
-    Text legs are shared by all indexes; each model's vectors are computed
-    once and shared by its indexes, and each index adds its own vector legs
-    (exact, cell-probed or compressed search by its algorithm). The runs of
-    all indexes are tagged with the index name and evaluated in one grouped
-    pass. Times are wall-clock seconds of materialising the text legs and
-    each index's vector legs, divided by the judged queries.
+    """Every configured index by every method, with time per query and stored size.
+
+    The indexes are built and written first, one vector table per model.
+    Then each search runs by itself and is timed: the text legs once for all
+    indexes, the vector legs and each fusion once per index. The runs of all
+    indexes are tagged with the index name and evaluated in one grouped pass.
+    Times are wall-clock milliseconds per judged query, without building.
     """
-    configs_df = read_table(spark, base, "index_configs")
-    configs = index_build.read_configs(configs_df)
-    index = cut_lineage(load_index(spark, base))
-    ti = build_text_index(index)
+    root = new_work_dir(spark, "study-indexes")
+    configs = index_build.read_configs(read_table(spark, base, "index_configs"))
+    index_build.build_index_matrix(read_products(spark, base), configs, root)
+    catalog = storage.read_committed(spark, f"{root}/catalog")
+    ti = build_text_index(catalog)
     qrels = cut_lineage(load_qrels(spark, base))
     judged = cut_lineage(cat.judged_queries(load_queries(spark, base), qrels))
     n_q = max(1, judged.count())
-    start = time.perf_counter()
-    t, tf = study.text_legs(ti, judged)
-    text_secs = time.perf_counter() - start
-    per_model: dict[tuple[str, int], tuple[DataFrame, DataFrame]] = {}
+    allowed = cut_lineage(catalog.where(study.quality()).select("product_id"))
+    text = study.timed(text_search(ti, judged, k=study.STUDY_K))
+    text_filtered = study.timed(text_search(ti, judged, k=study.STUDY_K, product_filter=study.quality()))
+    asked: dict[str, DataFrame] = {}
     tagged, timing = [], []
     for c in configs:
-        if (c.model, c.dims) not in per_model:
-            # One embedding pass per model, shared by all of its indexes.
-            prods = index.select("product_id", "search_text", "average_rating", "review_count").withColumn(
-                "pvec", hashed_embedding(F.col("search_text"), c.dims)).where(F.col("pvec").isNotNull())
-            per_model[(c.model, c.dims)] = (
-                cut_lineage(prods.select("product_id", "pvec", "average_rating", "review_count")),
-                cut_lineage(query_vectors(judged, dims=c.dims)))
-        prods, qv = per_model[(c.model, c.dims)]
-        start = time.perf_counter()
-        v, vf = study.vector_legs(qv, prods, algorithm=c.algorithm)
-        vec_secs = time.perf_counter() - start
-        runs = study.method_runs(study.Legs(t, tf, v, vf))
-        tagged.append(runs.withColumn("run_id", F.concat(F.lit(c.index_name + RUN_TAG), F.col("run_id"))))
-        timing.append((c.index_name, c.model, c.algorithm, 1000.0 * (text_secs + vec_secs) / n_q))
+        if c.model not in asked:
+            asked[c.model] = cut_lineage(query_vectors(judged, dims=c.dims))
+        opened = index_build.open_index(spark, root, c)
+        if not tagged:
+            study.timed(study.vector_leg(asked[c.model], opened))  # starts the Python workers, which no method should pay for
+        vector = study.timed(study.vector_leg(asked[c.model], opened))
+        vector_filtered = study.timed(study.vector_leg(asked[c.model], opened, allowed))
+        for method, (hits, seconds) in study.timed_methods(text, text_filtered, vector, vector_filtered).items():
+            tagged.append(metrics.hits_as_run(hits, f"{c.index_name}{RUN_TAG}{method}"))
+            timing.append((c.index_name, method, 1000.0 * seconds / n_q))
     all_runs = tagged[0]
     for r in tagged[1:]:
         all_runs = all_runs.unionByName(r)
@@ -728,9 +744,9 @@ def run_study(spark: SparkSession, base: str) -> DataFrame:
     scores = study.evaluate_methods(cut_lineage(all_runs), qrels, judged, methods=ids)
     parts = F.split(F.col("search_method"), RUN_TAG)
     scores = scores.select(parts[0].alias("index_name"), parts[1].alias("search_method"), "ndcg", "recall", "precision")
-    info = spark.createDataFrame(timing, "index_name string, model string, algorithm string, avg_query_time double")
-    memory = index_build.memory_report(index, configs_df).select("index_name", "total_memory_mb")
-    return scores.join(broadcast_if_small(info), "index_name").join(broadcast_if_small(memory), "index_name").select(
+    times = spark.createDataFrame(timing, "index_name string, search_method string, avg_query_time double")
+    sizes = index_build.index_sizes(spark, configs, root).select("index_name", "model", "algorithm", "total_memory_mb")
+    return scores.join(broadcast_if_small(times), ["index_name", "search_method"]).join(broadcast_if_small(sizes), "index_name").select(
         "index_name", "model", "algorithm", "search_method", "ndcg", "recall", "precision", "avg_query_time",
         "total_memory_mb")
 
@@ -766,16 +782,32 @@ def late_feed_events_job(spark: SparkSession, base: str) -> DataFrame:
     return feed_ops.late_events(read_table(spark, base, "product_feed"))
 
 
+def merge_catalog_updates(spark: SparkSession, base: str, path: str) -> DataFrame:
+    """Merge the change feed into the index at ``path``, built now where there is none, and return what it holds."""
+    index_build.ensure_index(read_products(spark, base), path)
+    table = f"{path.rstrip('/')}/index"
+    feed_ops.merge_in_place(spark, table, read_table(spark, base, "product_feed"))
+    index = index_build.live_rows(storage.read_committed(spark, table))
+    return (index if "seq" in index.columns else index.withColumn("seq", F.lit(None).cast("bigint"))).select(*feed_ops.MERGED_COLUMNS)
+
+
 def merge_catalog_updates_job(spark: SparkSession, base: str) -> DataFrame:
-    """The built index with the change feed merged in, committed as its new version."""
-    root = new_work_dir(spark, "merge")
-    table = f"{root}/index"
-    index = index_build.ensure_index(read_products(spark, base), f"{root}/base")
-    feed_rows = read_table(spark, base, "product_feed")
-    last = storage.latest_commit(spark, table)
-    if last is None:
-        storage.commit_table(feed_ops.merge_updates(index, feed_rows), table, info={"feed": table_path(base, "product_feed")})
-    return storage.read_committed(spark, table).select(*feed_ops.MERGED_COLUMNS)
+    """The built index with the change feed merged in as its new version."""
+    return merge_catalog_updates(spark, base, new_work_dir(spark, "merge"))
+
+
+def replay_query_log_job(spark: SparkSession, base: str) -> DataFrame:
+    """How much of each served query's first page stays if hybrid search replaces vector search.
+
+    The mean over all requests is written next to the pages.
+    """
+    root = new_work_dir(spark, "replay")
+    index = cut_lineage(load_index(spark, base, [*FILTER_COLUMNS, "search_text", "embedding"]))
+    pages = replay.replay(replay.served_queries(read_table(spark, base, "query_log")), build_text_index(index), product_side(index))
+    storage.commit_table(pages, f"{root}/pages")
+    pages = storage.read_committed(spark, f"{root}/pages")
+    storage.commit_table(replay.mean_kept(pages), f"{root}/mean")
+    return pages
 
 
 def monitor_search_job(spark: SparkSession, base: str) -> DataFrame:

@@ -10,13 +10,13 @@ evaluation; a query a method cannot answer scores 0.
 from __future__ import annotations
 
 import time
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfrank.operators.ann import ann_search, build_ann_index, build_compressed_index, compressed_search
-from shelfrank.operators.fusion import alpha_grid, hybrid_rrf, linear_parts
+from shelfrank.operators.ann import AnnIndex, CompressedIndex, ann_search, compressed_search
+from shelfrank.operators.fusion import alpha_grid, hybrid_linear, hybrid_rrf, linear_parts
 from shelfrank.operators.metrics import mean_metrics, per_query_metrics
 from shelfrank.operators.text_index import TextIndex, text_search
 from shelfrank.operators.vector_search import vector_search
@@ -54,26 +54,29 @@ def text_legs(text_index: TextIndex, queries: DataFrame, depth: int = STUDY_K) -
     return t, tf
 
 
-def vector_legs(qvecs: DataFrame, products: DataFrame, depth: int = STUDY_K, algorithm: str = "flat",
-                n_probe: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """Unfiltered and quality-filtered vector legs with the index's algorithm.
+def vector_legs(qvecs: DataFrame, products: DataFrame, depth: int = STUDY_K) -> tuple[DataFrame, DataFrame]:
+    """Exact vector legs over all products and over those that pass the quality filter.
 
     ``products`` has ``product_id``, ``pvec``, ``average_rating`` and
-    ``review_count``; the filter is applied before the index is searched.
+    ``review_count``; the filter is applied before the search.
     """
-    legs = []
-    for prods in (products, products.where(quality())):
-        p = prods.select("product_id", "pvec")
-        if algorithm == "hnsw":
-            hits = ann_search(qvecs, build_ann_index(p), depth, n_probe)
-        elif algorithm == "svs-vamana":
-            hits = compressed_search(qvecs, build_compressed_index(p), depth)
-        else:
-            hits = vector_search(qvecs, p, depth)
-        legs.append(cut_lineage(hits))
+    legs = [cut_lineage(vector_search(qvecs, p.select("product_id", "pvec"), depth)) for p in (products, products.where(quality()))]
     return legs[0], legs[1]
 
 
+def vector_leg(qvecs: DataFrame, index: DataFrame | AnnIndex | CompressedIndex, allowed: DataFrame | None = None,
+               depth: int = STUDY_K) -> DataFrame:
+    """Search an index by its own algorithm; with ``allowed`` only those product ids take part."""
+    def taking_part(rows: DataFrame) -> DataFrame:
+        return rows if allowed is None else rows.join(allowed, "product_id", "left_semi")
+
+    if isinstance(index, AnnIndex):
+        return ann_search(qvecs, replace(index, cells=taking_part(index.cells)), depth)
+    if isinstance(index, CompressedIndex):
+        return compressed_search(qvecs, replace(index, codes=taking_part(index.codes)), depth)
+    return vector_search(qvecs, taking_part(index), depth)
+
+
 def method_runs(legs: Legs, k: int = STUDY_K, alphas=STUDY_ALPHAS) -> DataFrame:
     """All methods as one run table (run_id = method)."""
     def run(df: DataFrame, name) -> DataFrame:
@@ -128,3 +131,25 @@ def timed(df: DataFrame) -> tuple[DataFrame, float]:
     start = time.perf_counter()
     out = cut_lineage(df)
     return out, time.perf_counter() - start
+
+
+def timed_methods(text: tuple, text_filtered: tuple, vector: tuple, vector_filtered: tuple, k: int = STUDY_K,
+                  alphas=STUDY_ALPHAS) -> dict[str, tuple[DataFrame, float]]:
+    """Hits and seconds of each method.
+
+    Each leg comes with its own seconds, as `timed` gives it. A hybrid method
+    takes the time of the two legs it reads and of its own fusion.
+    """
+    def fused(t: tuple, v: tuple, fuse) -> tuple[DataFrame, float]:
+        hits, own = timed(fuse(t[0], v[0]))
+        return hits, t[1] + v[1] + own
+
+    def by_rank(t: DataFrame, v: DataFrame) -> DataFrame:
+        return hybrid_rrf(t, v, k=k, window=k)
+
+    found = {"bm25": text, "vector": vector, "vector_filtered": vector_filtered,
+             "hybrid_rrf": fused(text, vector, by_rank),
+             "hybrid_rrf_filtered": fused(text_filtered, vector_filtered, by_rank)}
+    for a in alphas:
+        found[linear_method(a)] = fused(text, vector, lambda t, v, a=a: hybrid_linear(t, v, k=k, alpha=a, window=k))
+    return found

@@ -70,6 +70,12 @@ def folder_bytes(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(p).getLength())
 
 
+def table_bytes(spark: SparkSession, table: str) -> int:
+    """Bytes of the files that make up the table as of its newest commit; 0 when never committed."""
+    record = latest_commit(spark, table)
+    return sum(folder_bytes(spark, f"{table.rstrip('/')}/{part}") for part in (record or {}).get("parts", []))
+
+
 def _commits(table: str) -> str:
     return f"{table.rstrip('/')}/_commits"
 

@@ -72,6 +72,16 @@ def test_index_matrix_shares_vectors_per_model(spark, base, scratch):
         assert [r[0] for r in width] == [c.dims]
 
 
+def test_index_sizes_are_those_of_the_files(spark, base, scratch):
+    configs = index_build.read_configs(spark.read.parquet(f"{base}/index_configs.parquet"))
+    index_build.build_index_matrix(read_products(spark, base), configs, scratch)
+    for r in index_build.index_sizes(spark, configs, scratch).collect():
+        files = spark.read.option("recursiveFileLookup", "true").format("binaryFile").load(f"{scratch}/vectors/{r['model']}/data-*")
+        vectors = files.where("path like '%parquet'").agg(F.sum("length")).first()[0]
+        assert 0 < vectors <= r["raw_bytes"] < vectors + 2000 and r["compressed_bytes"] > 0
+        assert (r["own_bytes"] > 0) == (r["algorithm"] == index_build.CELLS)
+
+
 def test_judged_sample_fits_its_budget_and_judges_only_itself(spark, base, scratch):
     got = jobs.build_judged_sample(spark, base, scratch, n_queries=5, budget=40).collect()
     ids = {kind: [r["id"] for r in got if r["kind"] == kind] for kind in ("product", "query")}
@@ -124,4 +134,9 @@ def test_run_study_covers_the_grid(spark, base):
     configs = spark.read.parquet(f"{base}/index_configs.parquet").count()
     assert out.count() == configs * 10
     for r in out.collect():
-        assert 0.0 <= r["ndcg"] <= 1.0 and 0.0 <= r["recall"] <= 1.0 and r["avg_query_time"] >= 0
+        assert 0.0 <= r["ndcg"] <= 1.0 and 0.0 <= r["recall"] <= 1.0 and r["avg_query_time"] > 0
+    # A hybrid method takes longer than the searches it is made of, and each method has its own time.
+    times = {(r["index_name"], r["search_method"]): r["avg_query_time"] for r in out.collect()}
+    for name in {index for index, _ in times}:
+        assert times[name, "hybrid_rrf"] > times[name, "bm25"] + times[name, "vector"]
+        assert len({t for (index, _), t in times.items() if index == name}) == 10
