@@ -173,18 +173,19 @@ def similar_texts(spark: SparkSession, docs: DataFrame, width: int = SHINGLE_WOR
     first = broadcast_if_small(cut_lineage(texts.where("n_shingles > 0").groupBy("set_key").agg(F.min("row").alias("first_row")).select("first_row")))
     sets = texts.join(first, F.col("row") == F.col("first_row"), "left_semi")
 
-    tokens = sets.select(F.explode("prefix").alias("token"), "set_key", "n_shingles")
+    # Row numbers stand for sets here: neighbours are alike, so they take far less room in a shuffle than keys.
+    tokens = sets.select(F.explode("prefix").alias("token"), "row", "n_shingles")
     shared = tokens.groupBy(F.col("token").alias("of_token")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("of_token")
     # Sizes of similar sets differ by less than one class.
     size_class = F.floor(F.log("n_shingles") / float(np.log(100 / percent) + 1e-9))
     meeting = cut_lineage(tokens.join(shared, F.col("token") == F.col("of_token")).select(
-        "token", "set_key", F.explode(F.array(size_class, size_class - 1)).alias("size_class")))
+        "token", "row", F.explode(F.array(size_class, size_class - 1)).alias("size_class")))
     same = meeting.groupBy("token", "size_class").agg(
-        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("set_key")).alias("x"), F.min("set_key").alias("low")).where("n > 1")
+        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("row")).alias("x"), F.min("row").alias("low")).where("n > 1")
     chosen = same.groupBy("n", "x", "low").agg(F.min(F.struct("token", "size_class")).alias("g")).select(
         F.col("g.token").alias("t"), F.col("g.size_class").alias("c"), F.col("n").alias("n_texts"))
-    met = meeting.join(broadcast_if_small(cut_lineage(chosen)), (F.col("token") == F.col("t")) & (F.col("size_class") == F.col("c"))).select("token", "size_class", F.col("set_key").alias("of_set"), "n_texts")
-    met = met.join(sets.select("set_key", "n_shingles", "least", "bits"), F.col("of_set") == F.col("set_key"))
+    met = meeting.join(broadcast_if_small(cut_lineage(chosen)), (F.col("token") == F.col("t")) & (F.col("size_class") == F.col("c"))).select("token", "size_class", F.col("row").alias("of_row"), "n_texts")
+    met = met.join(sets.select("row", "set_key", "n_shingles", "least", "bits"), F.col("of_row") == F.col("row"))
     tasks = _tasks(met, ["token", "size_class"], F.ceil(F.col("n_texts") / block_texts)).select("task", "set_key", "n_shingles", "least", "bits")
     near = cut_lineage(connected_components(_links(tasks, percent)))
 
