@@ -14,23 +14,11 @@ from pyspark.sql import functions as F
 
 from shelfrank.session import start_on_disk_state
 from shelfrank.sources.storage import commit_table, latest_commit, read_committed
+from shelfrank.streaming.feed import arriving_rows
 
 SKETCH_ACCURACY = 10_000
 
 
-def stream_source_path(path: str) -> str:
-    """A stream over a single file is named as a one-file glob of its folder.
-
-    The file source takes a plain path as the partition base folder, which
-    must be a directory; a glob (``folder/{name}``) lists just that file.
-    """
-    p = path.rstrip("/")
-    if p.endswith(".parquet") and "{" not in p:
-        folder, name = p.rsplit("/", 1)
-        return f"{folder}/{{{name}}}"
-    return p
-
-
 def latency_stream(events: DataFrame, accuracy: int = SKETCH_ACCURACY) -> DataFrame:
     ok = (F.col("status") == "ok") & F.col("latency_ms").isNotNull()
     once = events.dropDuplicates(["request_id"])
@@ -43,16 +31,14 @@ def latency_stream(events: DataFrame, accuracy: int = SKETCH_ACCURACY) -> DataFr
 
 
 def stream_latency_report(spark: SparkSession, log_path: str, sink: str, checkpoint: str,
-                          files_per_trigger: int = 1) -> DataFrame:
+                          files_per_trigger: int | None = None) -> DataFrame:
     """Run the log through the streaming report; returns the final table.
 
     Each micro-batch commits the complete (small) report with its batch id.
     A batch replayed after a stop writes a fresh folder, or nothing if its
     report was committed.
     """
-    schema = spark.read.parquet(log_path).schema
-    events = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(stream_source_path(log_path))
-    report = latency_stream(events).select(
+    report = latency_stream(arriving_rows(spark, log_path, files_per_trigger)).select(
         "strategy", "index_name", F.col("requests").cast("bigint"), F.col("errors").cast("bigint"),
         F.col("pct")[0].alias("p50"), F.col("pct")[1].alias("p95"), F.col("pct")[2].alias("p99"), "max_ms")
 
