@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -59,6 +60,19 @@ def test_unrelated_contexts_never_share_counts():
     assert odds[2, 0] == pytest.approx(np.log((ones + text_scores.PRIOR) / text_scores.PRIOR))
 
 
+def test_starting_weights_come_from_every_training_text(spark, monkeypatch):
+    rng, seen, fit = random.Random(8), [], text_scores.starting_weights
+    monkeypatch.setattr(text_scores, "starting_weights", lambda sums: seen.append(fit(sums)) or seen[-1])
+    rows = [(i, " ".join(rng.choices(ENGLISH.split(), k=30))) for i in range(800)]
+    rows += [(i, "".join(rng.choices("abcdefgh", k=900))) for i in range(800, 830)]
+    for n in (800, 830):
+        text_scores.score_texts(spark, spark.createDataFrame(rows[:n], "doc_id long, text string")).count()
+    keys, n = text_scores.count_contexts([text.encode() + b"\n" for i, text in rows if zlib.crc32(str(i).encode()) % 5 != 1])
+    pairs = np.concatenate([text_scores._of_order(keys, order) for order in text_scores.ORDERS])
+    expected = fit(text_scores.fit_weights(text_scores.ContextCounts(pairs, np.tile(n, len(text_scores.ORDERS))), keys, n))
+    assert seen[1] == pytest.approx(expected, abs=1e-6) and np.abs(seen[1] - seen[0]).max() > 0.01
+
+
 def test_near_copies_split_over_blocks_stay_together(spark):
     words = [f"w{i}" for i in range(60)]
     copies = [(i, " ".join(w if k != i else "other" for k, w in enumerate(words))) for i in range(30)]
