@@ -103,6 +103,16 @@ def test_cells_too_large_for_a_task_are_split(small, monkeypatch):
     assert _rows(ann.ann_search(queries, idx, k=10, n_probe=3)) == _rows(exact)
 
 
+def test_cells_are_fitted_on_a_bounded_share_of_the_catalog(small, monkeypatch):
+    products, queries, exact = small
+    fitted, fit = [], ann.KMeans.fit
+    monkeypatch.setattr(ann, "FIT_PRODUCTS", 300)
+    monkeypatch.setattr(ann.KMeans, "fit", lambda self, rows: fitted.append(rows.count()) or fit(self, rows))
+    idx = ann.build_ann_index(products)
+    assert 200 < fitted[0] < 400 < products.count() == idx.cells.count()
+    assert ann.recall_against(exact, ann.ann_search(queries, idx, k=10)).agg(F.avg("recall")).first()[0] >= 0.9
+
+
 def test_approximate_search_gives_no_more_candidates_than_exact(small):
     products, queries, _ = small
     idx = ann.build_ann_index(products)
