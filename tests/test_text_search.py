@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from shelfrank.operators.ranking import first_columns
+from shelfrank.operators.ranking import first_columns, near_best
 from shelfrank.operators.text_index import bm25_candidates, build_text_index, query_terms, text_search
 
 
@@ -40,3 +40,25 @@ def test_first_columns_equal_a_full_sort():
     for i in range(20):
         order = np.lexsort((tie, costs[i]))[: depths[i]]
         assert cols[rows == i].tolist() == [c for c in order if np.isfinite(costs[i, c])]
+
+
+def test_the_index_keeps_one_row_per_product(spark):
+    index = build_text_index(_catalog(spark))
+    assert index.documents.count() == 3000
+    assert index.frequencies.count() == 3
+    assert index.postings.count() > 2 * 3000
+
+
+def test_single_precision_costs_lose_none_of_the_best():
+    rng = np.random.default_rng(5)
+    exact = np.round(rng.random((40, 6000)), 3) - 1
+    bounds, visits = np.array([0, 10, 2500, 6000]), rng.random((40, 3)) < 0.7
+    depths = rng.integers(1, 30, 40)
+    rows, cols = near_best(lambda r, low, high: exact[r, low:high].astype(np.float32), bounds, visits, depths, np.full(40, 1e-6))
+    open_to = np.repeat(visits, np.diff(bounds), axis=1)
+    for i in range(40):
+        seen = np.where(open_to[i], exact[i], np.inf)
+        last = np.sort(seen)[depths[i] - 1]
+        wanted = np.flatnonzero(np.isfinite(seen) & (seen <= last))
+        assert set(wanted) <= set(cols[rows == i])
+        assert open_to[i][cols[rows == i]].all()
