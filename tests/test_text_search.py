@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from shelfrank.operators.ranking import first_columns, near_best
+from shelfrank.operators.ranking import first_columns, groups_between, near_best
 from shelfrank.operators.text_index import bm25_candidates, build_text_index, query_terms, text_search
 
 
@@ -54,7 +54,7 @@ def test_single_precision_costs_lose_none_of_the_best():
     exact = np.round(rng.random((40, 6000)), 3) - 1
     bounds, visits = np.array([0, 10, 2500, 6000]), rng.random((40, 3)) < 0.7
     depths = rng.integers(1, 30, 40)
-    rows, cols = near_best(lambda r, low, high: exact[r, low:high].astype(np.float32), bounds, visits, depths, np.full(40, 1e-6))
+    rows, cols = near_best(lambda r, low, high: exact[r, low:high].astype(np.float32), groups_between(bounds), visits, depths, np.full(40, 1e-6))
     open_to = np.repeat(visits, np.diff(bounds), axis=1)
     for i in range(40):
         seen = np.where(open_to[i], exact[i], np.inf)
