@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.operators import ranking
 from shelfrank.operators.ranking import best_of_shards, depth_per_shard, shard_of, top_k
+from shelfrank.operators.vector_search import MAX_CELL_PRODUCTS, grid_size, task_keys
 
 SHARDS, K = 8, 20
 
@@ -35,3 +36,14 @@ def test_few_shards_are_asked_for_all_rows():
     assert depth_per_shard(10, 1) == 10
     assert depth_per_shard(50, 12) < 25
     assert ranking.SEARCHED_AGAIN < 1e-3
+
+
+def test_each_cell_of_a_search_has_a_task_of_its_own(spark):
+    for cells in (1, 7, 24):
+        keys = spark.createDataFrame([(key,) for key in task_keys(spark, cells)], "id bigint")
+        assert keys.repartition(cells, "id").select(F.spark_partition_id()).distinct().count() == cells
+
+
+def test_shards_keep_all_cores_busy():
+    assert grid_size(1, 12 * MAX_CELL_PRODUCTS, 8) == (1, 16)
+    assert grid_size(1, 12 * MAX_CELL_PRODUCTS, 12) == (1, 12)
